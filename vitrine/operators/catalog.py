@@ -2,15 +2,18 @@
 
 A listing key can arrive in several deliveries. The row kept for a key is its earliest delivered row;
 ties take the smallest title, then description (nulls first), then product and image ids. All of this
-is one ``groupBy`` with map-side partial aggregation, so a key with very many copies costs no more
-than the number of partitions holding it.
+is one ``groupBy`` with map-side partial aggregation (``min`` of an ordered struct), so a key with very
+many copies costs no more than the number of partitions holding it, and no key's rows are ever
+collected in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.ranking import dense_positions
+
 LISTING_FIELDS = ("designation", "description", "productid", "imageid")
 
 
@@ -69,44 +72,87 @@ def image_name(imageid: Column, productid: Column) -> Column:
     return F.concat(F.lit("image_"), imageid.cast("string"), F.lit("_product_"), productid.cast("string"))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def monday_of(d: Column) -> Column:
+    """The Monday on or before a date."""
+    return F.date_sub(d, ((F.dayofweek(d) + F.lit(5)) % F.lit(7)).cast("int"))
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row of ``df`` (a broadcast of one row)."""
+    return df.withColumn("__one", F.lit(1)).join(
+        F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one"
+    ).drop("__one")
+
+
 def key_codes(labels: DataFrame) -> DataFrame:
     """One row per label key: ``row_key`` and its non-null type code as decimal text (else null)."""
     return labels.groupBy("row_key").agg(F.max(F.col("prdtypecode")).cast("string").alias("prdtypecode"))
 
 
-def label_mapping(labels: DataFrame) -> DataFrame:
-    """Number the distinct non-null codes from 0 in string order (``"1140"`` before ``"40"``).
+def distinct_codes(labels: DataFrame, code_col: str = "prdtypecode") -> DataFrame:
+    """Distinct non-null codes as decimal text, in column ``prdtypecode``."""
+    return labels.where(F.col(code_col).isNotNull()).select(
+        F.col(code_col).cast("string").alias("prdtypecode")
+    ).distinct()
+
 
-    The code dimension is small (type codes have at most four digits), so ranking the distinct codes in
-    one window is bounded.
+def number_codes(codes: DataFrame, start: Column | int = 0) -> DataFrame:
+    """``prdtypecode, label``: codes numbered from ``start`` in ascending string order.
+
+    Ranked without a single-partition window: codes are bucketed by their first two characters (at most
+    a few hundred buckets of decimal text, so the bucket offsets are broadcast), ranked per bucket and
+    shifted by the running bucket sizes.
     """
-    codes = labels.where(F.col("prdtypecode").isNotNull()).select(
-        F.col("prdtypecode").cast("string").alias("prdtypecode")
-    ).distinct()
-    return codes.select(
-        "prdtypecode", (F.row_number().over(Window.orderBy("prdtypecode")) - 1).cast("int").alias("label")
+    ranked = dense_positions(
+        codes,
+        order=[F.col("prdtypecode")],
+        buckets=[F.substring("prdtypecode", 1, 2)],
+        name="__pos",
+        broadcast_offsets=True,
     )
+    base = start if isinstance(start, Column) else F.lit(start)
+    return ranked.select("prdtypecode", (F.col("__pos") + base).cast("int").alias("label"))
+
+
+def label_mapping(labels: DataFrame) -> DataFrame:
+    """Number the distinct non-null codes from 0 in string order (``"1140"`` before ``"40"``)."""
+    return number_codes(distinct_codes(labels))
 
 
 def extend_mapping(existing: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep existing labels and number codes not yet mapped after them, in string order."""
-    fresh = (
-        label_mapping(labels)
-        .select("prdtypecode")
-        .join(existing.select("prdtypecode"), "prdtypecode", "left_anti")
-        .select("prdtypecode", F.lit(None).cast("int").alias("label"), F.lit(True).alias("is_new"))
+    """Keep existing labels and number codes not yet mapped after them, in string order.
+
+    Returns the whole mapping (old rows unchanged, new rows with ``label`` above the old maximum).
+    """
+    fresh = distinct_codes(labels).join(existing.select("prdtypecode"), "prdtypecode", "left_anti")
+    top = existing.agg(F.coalesce(F.max("label") + 1, F.lit(0)).alias("__start"))
+    numbered = with_scalars(number_codes(fresh), top).select(
+        "prdtypecode", (F.col("label") + F.col("__start")).cast("int").alias("label")
     )
-    both = existing.select("prdtypecode", F.col("label").cast("int"), F.lit(False).alias("is_new")).unionByName(fresh)
-    base = F.coalesce(F.max("label").over(Window.partitionBy()), F.lit(-1))
-    rank = F.row_number().over(Window.partitionBy("is_new").orderBy("prdtypecode"))
-    return both.select("prdtypecode", F.coalesce(F.col("label"), base + rank).cast("int").alias("label"))
+    return existing.select("prdtypecode", F.col("label").cast("int")).unionByName(numbered)
+
+
+def attach_label(df: DataFrame, mapping: DataFrame, code_col: str = "prdtypecode") -> DataFrame:
+    """Add the integer ``label`` of each row's code, null when the code is missing or unmapped.
+
+    A plain left join: the optimizer broadcasts the mapping when its measured size is small, and
+    shuffles both sides otherwise.
+    """
+    m = mapping.select(F.col("prdtypecode").alias("__code"), F.col("label").cast("int").alias("label"))
+    return df.join(m, df[code_col] == m["__code"], "left").drop("__code")
 
 
 def products(listings: DataFrame, labels: DataFrame) -> DataFrame:
     """The typed products table: one row per key found in listings or labels (full alignment on key).
 
     Columns: id, designation, description, text, productid, imageid, prdtypecode, image_name, all text
-    except ``id``; a key with no listing has empty text fields and null ids.
+    except ``id``; a key with no listing has empty text fields and null ids. Both sides are grouped by
+    key first, so the full join reuses that partitioning.
     """
     kept = kept_listings(listings)
     codes = key_codes(labels)
@@ -123,12 +169,6 @@ def products(listings: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def attach_label(df: DataFrame, mapping: DataFrame, code_col: str = "prdtypecode") -> DataFrame:
-    """Add the integer ``label`` of each row's code, null when the code is missing or unmapped."""
-    m = mapping.select(F.col("prdtypecode").alias("__code"), F.col("label").cast("int").alias("label"))
-    return df.join(m, df[code_col] == m["__code"], "left").drop("__code")
-
-
 def catalog_keys(listings: DataFrame, labels: DataFrame) -> DataFrame:
     """Distinct keys of listings and labels together, as ``id``."""
     return (
@@ -146,6 +186,11 @@ def listing_text(listings: DataFrame) -> DataFrame:
     )
 
 
+def catalog_texts(listings: DataFrame, labels: DataFrame) -> DataFrame:
+    """``id, text, prdtypecode`` for every catalog key; a key without a listing has text ``" "``."""
+    return products(listings, labels).select("id", "text", "prdtypecode")
+
+
 def skipped_rows(listings: DataFrame) -> DataFrame:
     """Listing rows a load skips because their key is already present.
 
@@ -175,20 +220,19 @@ def skipped_rows(listings: DataFrame) -> DataFrame:
 def delivery_audit(listings: DataFrame) -> DataFrame:
     """Per delivery week: rows, new keys, exact repeats and changed repeats of listing rows."""
     rows = with_kept(listings).select(
-        F.to_date(F.date_trunc("week", F.col("delivered_at"))).alias("delivery_week"),
+        monday_of(utc_date(F.col("delivered_at"))).alias("delivery_week"),
         same_listing().alias("same"),
-        (same_listing() & F.col("delivered_at").eqNullSafe(F.col("kept_delivered_at"))).alias("is_kept_copy"),
     )
     weekly = rows.groupBy("delivery_week").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("same")).alias("same_rows")
     )
     kept = kept_listings(listings).groupBy(
-        F.to_date(F.date_trunc("week", F.col("delivered_at"))).alias("delivery_week")
+        monday_of(utc_date(F.col("delivered_at"))).alias("delivery_week")
     ).agg(F.count(F.lit(1)).alias("new_keys"))
     out = weekly.join(kept, "delivery_week", "left").fillna(0, ["new_keys"])
     return out.select(
         "delivery_week",
-        "rows",
+        F.col("rows").cast("long").alias("rows"),
         F.col("new_keys").cast("long").alias("new_keys"),
         (F.col("same_rows") - F.col("new_keys")).cast("long").alias("exact_repeats"),
         (F.col("rows") - F.col("same_rows")).cast("long").alias("changed_repeats"),
@@ -203,13 +247,13 @@ def label_coverage(listings: DataFrame, labels: DataFrame) -> DataFrame:
     )
     j = lkeys.join(lab, "row_key", "full_outer")
     summary = j.agg(
-        F.count_if(F.col("in_listings")).alias("listing_keys"),
-        F.count_if(F.col("in_listings") & (F.col("non_null") > 0)).alias("labeled"),
+        F.count_if(F.col("in_listings").isNotNull()).alias("listing_keys"),
+        F.count_if(F.col("in_listings").isNotNull() & (F.col("non_null") > 0)).alias("labeled"),
         F.count_if(F.col("in_listings").isNull() & F.col("non_null").isNotNull()).alias("orphan_label_keys"),
         F.count_if(F.col("non_null") == 0).alias("null_code_keys"),
-        F.count_distinct("code").alias("codes"),
     )
-    return summary.select(
+    codes = distinct_codes(labels).agg(F.count(F.lit(1)).alias("codes"))
+    return with_scalars(summary, codes).select(
         F.col("listing_keys").cast("long"),
         F.col("labeled").cast("long"),
         (F.col("listing_keys") - F.col("labeled")).cast("long").alias("unlabeled"),

@@ -54,7 +54,8 @@ def dense_positions(
     out = ranked.join(offsets, keys).withColumn(name, (F.col("__offset") + F.col("__inner")).cast("long"))
     if total:
         out = out.withColumn(total, F.col("__total").cast("long"))
-    return out.drop(*bnames, "__inner", "__offset", "__total", "__n")
+    drop = [c for c in (*bnames, "__inner", "__offset", "__total", "__n") if c != total]
+    return out.drop(*drop)
 
 
 def quantile_bucketizer(df: DataFrame, column: str, n_buckets: int = 256, rel_error: float = 1e-3) -> list[float]:
@@ -70,3 +71,21 @@ def bucketize(df: DataFrame, column: str, splits: list[float], out: str) -> Data
     staged = df.withColumn(tmp, F.col(column).cast("double"))
     result = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep").transform(staged)
     return result.withColumn(out, F.col(out).cast("int")).drop(tmp)
+
+
+def ranked_desc(df: DataFrame, column: str, k: int | None = None, name: str = "rank",
+                n_buckets: int = 256) -> DataFrame:
+    """Add ``name``: 1 for the largest ``column`` value, counting up (values must be distinct).
+
+    With ``k`` only the first ``k`` rows are kept: a top-k sort (each task keeps its own top ``k``) and a
+    rank over at most ``k`` rows. Without ``k`` every row is ranked by ``dense_positions`` over value
+    ranges taken from approximate quantiles, so no task sees more than about 1/``n_buckets`` of rows.
+    """
+    if k is not None:
+        top = df.orderBy(F.col(column).desc()).limit(k)
+        return top.withColumn(name, F.row_number().over(Window.orderBy(F.col(column).desc())).cast("long"))
+    splits = quantile_bucketizer(df.select(column), column, n_buckets)
+    staged = bucketize(df, column, splits, "__rb")
+    out = dense_positions(staged, order=[F.col(column).desc()], buckets=[-F.col("__rb")], name=name,
+                          broadcast_offsets=True)
+    return out.withColumn(name, F.col(name) + 1).drop("__rb")

@@ -44,8 +44,8 @@ def ratio_split(keys: DataFrame, train: float = 0.8, val: float = 0.1, test: flo
     """
     if abs(train + val + test - 1.0) > 1e-9:
         raise ValueError("split fractions must sum to 1")
-    ranked = ordered_positions(keys.select(F.col(id_col).alias("id")).distinct(), f"{seed}:", total="__n")
-    n = F.col("__n").cast("double")
+    ranked = ordered_positions(keys.select(F.col(id_col).alias("id")).distinct(), f"{seed}:", total="__keys")
+    n = F.col("__keys").cast("double")
     a = F.floor(F.lit(float(train)) * n)
     b = F.floor(F.lit(float(val) / float(val + test)) * (n - a))
     split = (
