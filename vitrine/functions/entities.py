@@ -1,23 +1,30 @@
-"""Decoding HTML character references (``&amp;``, ``&eacute;``, ``&#233;`` ...).
+"""Decoding HTML character references (``&amp;``, ``&eacute;``, ``&#233;`` ...) on the JVM.
 
-Decoding is one left-to-right pass, so ``&amp;lt;`` gives ``&lt;`` and never ``<``. The common named
-references are replaced on the JVM; a text that holds any other reference (numeric, rare or without its
-``;``) goes whole through Python's standard ``html.unescape`` in an Arrow batch, so both paths give the
-same answer and Python sees only the few texts that need it.
+Decoding is one left-to-right pass, so ``&amp;lt;`` gives ``&lt;`` and never ``<``. The result is the
+same as Python's ``html.unescape``:
+
+* Text whose references are all among the common named ones (the markup basics and the Latin-1
+  letters and signs of French listings, each followed by ``;``) is decoded by a chain of literal
+  replacements, ``&amp;`` last.
+* Any other text holding an ``&`` reference is cut into pieces (references and plain runs); each
+  reference is decoded on its own (numeric ones from their code point, named ones from the full HTML5
+  table, with the standard's longest-prefix rule for names without ``;``) and the pieces are joined.
+
+Both tables come from Python's standard ``html.entities.html5``; the handful of code points that the
+standard decodes specially (NUL, C1 controls, non-characters) are derived from ``html.unescape``.
 """
 
 from __future__ import annotations
 
 import html
 import html.entities
+import json
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Named references decoded on the JVM: the markup basics, then the Latin-1 letters and signs of
-# French listings. Their characters come from the standard HTML5 table.
+# Named references decoded by literal replacement: the markup basics, then the Latin-1 letters and
+# signs of French listings.
 COMMON_ENTITIES = [
     "lt", "gt", "quot", "apos", "nbsp",
     "agrave", "aacute", "acirc", "atilde", "auml", "aring", "aelig", "ccedil",
@@ -35,14 +42,81 @@ COMMON_ENTITIES = [
 
 _COMMON = {name: html.entities.html5[name + ";"] for name in COMMON_ENTITIES}
 
-# A reference that the JVM chain does not handle: "&" then "#" or a letter, unless it is one of the
-# common names followed by ";" (or "&amp;").
-_OTHER_REFERENCE = "&(?!(?:amp|" + "|".join(COMMON_ENTITIES) + ");)[#A-Za-z]"
+# A reference the replacement chain does not handle: "&" then "#" or a name character, unless it is
+# "&amp;" or one of the common names followed by ";".
+_OTHER_REFERENCE = "&(?!(?:amp|" + "|".join(COMMON_ENTITIES) + ");)[^\\t\\n\\f <&;]"
+
+# One piece of a text: a numeric reference, a named reference (up to 32 name characters), a run of
+# plain text, or a lone "&".
+_PIECE = r"&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[^\t\n\f <&#;]{1,32};?|[^&]+|&"
+
+# Code points the standard decodes to something other than themselves (up to U+00FF and the
+# non-characters), derived from html.unescape.
+_SPECIAL_CODEPOINTS = {
+    n: html.unescape(f"&#{n};")
+    for n in [*range(0, 0x100), *range(0xFDD0, 0xFDF0), *[p * 0x10000 + k for p in range(17) for k in (0xFFFE, 0xFFFF)]]
+    if html.unescape(f"&#{n};") != chr(n)
+}
+
+
+def _literal_map(d: dict) -> Column:
+    """A constant string map, written as one JSON literal that the optimizer folds once."""
+    return F.from_json(F.lit(json.dumps(d, sort_keys=True)), "map<string,string>")
+
+
+_NAMES = None
+_SPECIALS = None
+
+
+def _tables() -> tuple[Column, Column]:
+    global _NAMES, _SPECIALS
+    if _NAMES is None:
+        _NAMES = _literal_map(dict(html.entities.html5))
+        _SPECIALS = _literal_map({str(k): v for k, v in _SPECIAL_CODEPOINTS.items()})
+    return _NAMES, _SPECIALS
+
+
+def _from_codepoint(num: Column) -> Column:
+    """The text of a numeric reference's code point (``num`` a non-negative long, null if too big)."""
+    _, specials = _tables()
+    plain = F.decode(F.unhex(F.lpad(F.conv(num.cast("string"), 10, 16), 8, "0")), "UTF-32")
+    invalid = num.isNull() | (num > F.lit(0x10FFFF)) | num.between(0xD800, 0xDFFF)
+    return F.coalesce(
+        F.element_at(specials, num.cast("string")),
+        F.when(invalid, F.lit("�")).otherwise(plain),
+    )
+
+
+def _decode_piece(p: Column) -> Column:
+    names, _ = _tables()
+    body = F.regexp_replace(p, ";$", "")
+    digits = F.when(body.rlike("^&#[0-9]+$"), F.regexp_replace(F.substring(body, 3, 1 << 20), "^0+(?=.)", ""))
+    hexd = F.when(body.rlike("^&#[xX][0-9a-fA-F]+$"), F.regexp_replace(F.substring(body, 4, 1 << 20), "^0+(?=.)", ""))
+    code = F.coalesce(
+        F.when(F.length(digits) <= 9, digits.cast("long")),
+        F.when(F.length(hexd) <= 8, F.conv(hexd, 16, 10).cast("long")),
+    )
+    numeric = F.when(digits.isNotNull() | hexd.isNotNull(), _from_codepoint(code))
+
+    s = F.substring(p, 2, 40)
+    n = F.length(s)
+    cands = F.filter(
+        F.transform(
+            F.sequence(n - 1, F.lit(2), F.lit(-1)),
+            lambda x: F.struct(x.alias("x"), F.element_at(names, F.substring(s, 1, x)).alias("v")),
+        ),
+        lambda c: c["v"].isNotNull(),
+    )
+    # the longest known prefix of the name (at least two characters), then the rest as text
+    first = F.when(n > 2, F.get(cands, 0))
+    prefix = F.when(first.isNotNull(), F.concat(first["v"], F.substring(s, first["x"] + 1, 1000)))
+    named = F.when(p.startswith("&") & (n > 0), F.coalesce(F.element_at(names, s), prefix))
+    return F.coalesce(numeric, named, p)
 
 
-@F.pandas_udf(T.StringType())
-def _unescape(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else html.unescape(t))
+def _piecewise(col: Column) -> Column:
+    pieces = F.regexp_extract_all(col, F.lit(_PIECE), 0)
+    return F.array_join(F.transform(pieces, _decode_piece), "")
 
 
 def _common_chain(col: Column) -> Column:
@@ -54,6 +128,8 @@ def _common_chain(col: Column) -> Column:
 
 def decode_entities(col: Column) -> Column:
     """Decode every HTML character reference in ``col`` (null stays null)."""
-    jvm = F.when(col.contains("&"), _common_chain(col)).otherwise(col)
-    needs_python = F.when(col.rlike(_OTHER_REFERENCE), col)
-    return F.coalesce(_unescape(needs_python), jvm)
+    return (
+        F.when(~col.contains("&"), col)
+        .when(col.rlike(_OTHER_REFERENCE), _piecewise(col))
+        .otherwise(_common_chain(col))
+    )

@@ -1,30 +1,49 @@
 """Word normalization of listing columns: ASCII words, stop words out, lemmas in, at most N words.
 
-Words are exploded with their position, filtered against the stop-word list and looked up in the lemma
-table (both small, fixed-size dictionaries, so they are broadcast), then regrouped per key. The input is
-already partitioned by key, so the regrouping needs no further shuffle.
+The stop-word list and the lemma table are fixed-size dictionaries. When they are small (checked by
+counting them), they are shipped with the plan and applied with array functions inside each row, so
+normalizing needs no shuffle at all. Larger dictionaries are joined instead: words are exploded with
+their position, joined, and regrouped per key in word order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.entities import decode_entities
 from vitrine.functions.text import strip_markup
 
+# Dictionaries up to this many entries are applied inside rows; larger ones are joined.
+INLINE_DICTIONARY_ROWS = 20_000
 
-def ascii_word_list(col):
+
+def ascii_word_list(col: Column) -> Column:
     """Markup removed, references decoded, non-ASCII-letters as breaks, lower-cased words."""
     plain = decode_entities(strip_markup(F.coalesce(col, F.lit(""))))
     return F.transform(F.regexp_extract_all(plain, F.lit("[A-Za-z]+"), 0), lambda w: F.lower(w))
 
 
-def normalize_columns(df: DataFrame, columns: Sequence[str], stop_words: DataFrame, lemma_forms: DataFrame,
-                      max_words: int = 100, id_col: str = "id", suffix: str = "_norm") -> DataFrame:
-    """Add ``<column>_norm`` for each column: lemmatized, stop-word-free ASCII words joined by a space."""
+def _inline(df: DataFrame, columns: Sequence[str], stops: list[str], lemmas: dict[str, str],
+            max_words: int, suffix: str) -> DataFrame:
+    stop_arr = F.array(*[F.lit(w) for w in sorted(stops)]) if stops else F.array().cast("array<string>")
+    lemma_map = (
+        F.create_map(*[x for k in sorted(lemmas) for x in (F.lit(k), F.lit(lemmas[k]))])
+        if lemmas else F.create_map().cast("map<string,string>")
+    )
+    outs = []
+    for c in columns:
+        words = F.filter(ascii_word_list(F.col(c)), lambda w: ~F.array_contains(stop_arr, w))
+        words = F.slice(words, 1, max_words)
+        words = F.transform(words, lambda w: F.coalesce(F.element_at(lemma_map, w), w))
+        outs.append(F.array_join(words, " ").alias(f"{c}{suffix}"))
+    return df.select("*", *outs)
+
+
+def _joined(df: DataFrame, columns: Sequence[str], stop_words: DataFrame, lemma_forms: DataFrame,
+            max_words: int, id_col: str, suffix: str) -> DataFrame:
     parts = [
         F.transform(ascii_word_list(F.col(c)), lambda w, i, k=k: F.struct(F.lit(k).alias("c"), i.alias("p"), w.alias("w")))
         for k, c in enumerate(columns)
@@ -32,17 +51,32 @@ def normalize_columns(df: DataFrame, columns: Sequence[str], stop_words: DataFra
     words = df.select(F.col(id_col).alias("__id"), F.explode(F.concat(*parts)).alias("t")).select(
         "__id", F.col("t.c").alias("c"), F.col("t.p").alias("p"), F.col("t.w").alias("w")
     )
-    stops = F.broadcast(stop_words.select(F.col("word").alias("w")))
-    lemmas = F.broadcast(lemma_forms.select(F.col("form").alias("w"), F.col("lemma")))
-    kept = words.join(stops, "w", "left_anti")
-    kept = kept.withColumn("__n", F.row_number().over(Window.partitionBy("__id", "c").orderBy("p")))
-    kept = kept.where(F.col("__n") <= max_words)
-    kept = kept.join(lemmas, "w", "left").select("__id", "c", "p", F.coalesce("lemma", "w").alias("w"))
+    kept = words.join(stop_words.select(F.col("word").alias("w")), "w", "left_anti")
+    kept = kept.join(lemma_forms.select(F.col("form").alias("w"), F.col("lemma")), "w", "left")
+    kept = kept.select("__id", "c", "p", F.coalesce("lemma", "w").alias("w"))
     grouped = kept.groupBy("__id").agg(F.collect_list(F.struct("c", "p", "w")).alias("ws"))
     outs = []
     for k, c in enumerate(columns):
-        mine = F.array_sort(F.filter(F.col("ws"), lambda t, k=k: t["c"] == F.lit(k)))
+        mine = F.slice(F.array_sort(F.filter(F.col("ws"), lambda t, k=k: t["c"] == F.lit(k))), 1, max_words)
         outs.append(F.array_join(F.transform(mine, lambda t: t["w"]), " ").alias(f"{c}{suffix}"))
     normalized = grouped.select(F.col("__id").alias(id_col), *outs)
     result = df.join(normalized, id_col, "left")
     return result.fillna("", [f"{c}{suffix}" for c in columns])
+
+
+def normalize_columns(df: DataFrame, columns: Sequence[str], stop_words: DataFrame, lemma_forms: DataFrame,
+                      max_words: int = 100, id_col: str = "id", suffix: str = "_norm",
+                      inline_rows: int = INLINE_DICTIONARY_ROWS) -> DataFrame:
+    """Add ``<column>_norm`` for each column: lemmatized, stop-word-free ASCII words joined by a space.
+
+    Null becomes ``""``; markup is removed and references decoded; every character that is not an ASCII
+    letter breaks words; words are lower-cased; stop words are dropped (order and repeats of the rest
+    kept); known forms become their lemma; the first ``max_words`` words are kept.
+    """
+    n_stop = stop_words.count()
+    n_lemma = lemma_forms.count()
+    if n_stop <= inline_rows and n_lemma <= inline_rows:
+        stops = [r["word"] for r in stop_words.select("word").collect()]
+        lemmas = {r["form"]: r["lemma"] for r in lemma_forms.select("form", "lemma").collect()}
+        return _inline(df, columns, stops, lemmas, max_words, suffix)
+    return _joined(df, columns, stop_words, lemma_forms, max_words, id_col, suffix)

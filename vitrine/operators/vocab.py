@@ -2,7 +2,8 @@
 
 Ranking follows the order a reader of the texts would see: most frequent first, equal counts by first
 appearance when texts are read by key descending and tokens left to right. Counting is two hash
-aggregations (per text, then per token); the first runs where each text already sits.
+aggregations (per text, then per token) with map-side partial aggregation, so a very frequent token
+costs one partial row per task, not one row per occurrence in a single task.
 """
 
 from __future__ import annotations
@@ -16,25 +17,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.sources.files import child_dirs, committed
 from vitrine.functions.text import TextStep, clean_pipeline, step_name, word_tokens
 from vitrine.operators.ranking import bucketize, dense_positions, quantile_bucketizer
+from vitrine.sources.files import child_dirs, committed
 
 UNK = "<unk>"
 
+# Tokens seen at most this often are ranked in buckets of their first text's key range as well as
+# their count, so the long tail of rare tokens is spread over many tasks.
+RARE_FREQ = 1000
+
 
 def tokenize(texts: DataFrame, steps: Sequence[str | TextStep], text_col: str = "text") -> DataFrame:
     """Add ``tokens``: the cleaned text split into words and punctuation (``[]`` for empty text)."""
     return texts.withColumn("tokens", word_tokens(clean_pipeline(F.col(text_col), steps)))
 
 
+def occurrences(tokens: DataFrame) -> DataFrame:
+    """One row per token occurrence: ``id, pos, token``."""
+    return tokens.select("id", F.posexplode("tokens").alias("pos", "token"))
+
+
 def token_counts(tokens: DataFrame) -> DataFrame:
     """``token, freq, first_id, first_pos`` over rows ``id, tokens``.
 
     ``first_id``/``first_pos`` locate the first appearance when texts are read by id descending.
     """
-    occ = tokens.select("id", F.posexplode("tokens").alias("pos", "token"))
-    per_text = occ.groupBy("id", "token").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("p"))
+    per_text = occurrences(tokens).groupBy("id", "token").agg(
+        F.count(F.lit(1)).alias("n"), F.min("pos").alias("p"))
     return per_text.groupBy("token").agg(
         F.sum("n").alias("freq"), F.max("id").alias("first_id"), F.max_by("p", "id").alias("first_pos")
     )
@@ -43,13 +53,15 @@ def token_counts(tokens: DataFrame) -> DataFrame:
 def rank_vocabulary(counts: DataFrame, id_splits: list[float], with_unk: bool = True) -> DataFrame:
     """``token, freq, token_id``: ids from 0 by freq descending, then first appearance; ``<unk>`` last.
 
-    Buckets are (freq, range of first id), so tokens seen once spread over many tasks.
+    Buckets are the count, and for rare tokens also the range of their first text's key, so the
+    tokens seen once do not all land in one task.
     """
     staged = bucketize(counts, "first_id", id_splits, "__idb")
+    rare_range = F.when(F.col("freq") <= RARE_FREQ, -F.col("__idb")).otherwise(F.lit(0))
     ranked = dense_positions(
         staged,
         order=[F.col("freq").desc(), F.col("first_id").desc(), F.col("first_pos").asc()],
-        buckets=[-F.col("freq"), -F.col("__idb")],
+        buckets=[-F.col("freq"), rare_range],
         name="token_id",
     ).select("token", F.col("freq").cast("long").alias("freq"), "token_id")
     if not with_unk:
@@ -62,22 +74,43 @@ def rank_vocabulary(counts: DataFrame, id_splits: list[float], with_unk: bool =
     return ranked.unionByName(unk)
 
 
-def build_vocabulary(train_texts: DataFrame, steps: Sequence[str | TextStep], id_buckets: int = 256) -> DataFrame:
-    """The ranked vocabulary of ``train_texts`` (``id, text``) cleaned by ``steps``."""
-    splits = quantile_bucketizer(train_texts.select("id"), "id", id_buckets)
-    counts = token_counts(tokenize(train_texts, steps))
-    return rank_vocabulary(counts, splits)
+def build_vocabulary(train_texts: DataFrame, steps: Sequence[str | TextStep], id_buckets: int = 256,
+                     with_unk: bool = True) -> DataFrame:
+    """The ranked vocabulary of ``train_texts`` (``id, text``) cleaned by ``steps``.
+
+    The token counts (one row per distinct token) are stored once, so the texts are tokenized a single
+    time; the key ranges that spread rare tokens come from quantiles of those counts.
+    """
+    from vitrine.session import materialize
+
+    counts = materialize(train_texts.sparkSession, token_counts(tokenize(train_texts, steps)), "token_counts")
+    splits = quantile_bucketizer(counts.select("first_id"), "first_id", id_buckets)
+    return rank_vocabulary(counts, splits, with_unk=with_unk)
+
+
+def lookup_ids(occ: DataFrame, vocab: DataFrame, broadcast_rows: int = 2_000_000, salt: int = 16) -> DataFrame:
+    """Join token occurrences (``id, pos, token``) to their ``token_id``; unknown tokens drop.
+
+    A vocabulary of at most ``broadcast_rows`` rows (counted first) is broadcast. A larger one is
+    joined by a salted shuffle: each occurrence gets a salt from its position and the vocabulary is
+    repeated once per salt, so the occurrences of a very frequent token spread over ``salt`` tasks.
+    """
+    v = vocab.select("token", F.col("token_id").cast("long").alias("token_id"))
+    if v.count() <= broadcast_rows:
+        return occ.join(F.broadcast(v), "token")
+    salted = occ.withColumn("__salt", F.pmod(F.xxhash64("id", "pos"), F.lit(salt)))
+    rep = v.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)).cast("array<bigint>")))
+    return salted.join(rep, ["token", "__salt"]).drop("__salt")
 
 
 def encode(texts: DataFrame, vocab: DataFrame, steps: Sequence[str | TextStep], text_col: str = "text") -> DataFrame:
     """Replace ``text_col`` with ``token_ids``: vocabulary ids of the cleaned tokens in text order.
 
     Unknown tokens are dropped and a text with none known keeps an empty array. Also adds ``n_tokens``
-    (tokens before the lookup).
+    (tokens before the lookup). The known ids are regrouped per text and put back in token order.
     """
     tok = tokenize(texts, steps, text_col)
-    occ = tok.select("id", F.posexplode("tokens").alias("pos", "token"))
-    hits = occ.join(vocab.select("token", "token_id"), "token").groupBy("id").agg(
+    hits = lookup_ids(occurrences(tok), vocab).groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("pos", "token_id"))).alias("__hits")
     )
     base = tok.select(*[c for c in tok.columns if c not in (text_col, "tokens")], F.size("tokens").alias("n_tokens"))
@@ -102,14 +135,22 @@ def cache_key(text_column: str, steps: Sequence[str | TextStep]) -> str:
     return f"{text_column}/" + "".join(step_short_name(s) for s in steps)
 
 
-def fingerprint(spark: SparkSession, steps: Sequence[str | TextStep], seed: int, frames: Sequence[DataFrame]) -> str:
-    """Identity of a stored vocabulary: full step names, split seed and a content hash of the inputs."""
-    parts = ["|".join(step_name(s) for s in steps), str(seed)]
+def data_version(spark: SparkSession, frames: Sequence[DataFrame]) -> str:
+    """A version of the inputs from their files' paths, sizes and modification times (no data read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
     for df in frames:
-        row = df.select(F.xxhash64(*df.columns).alias("h")).agg(
-            F.count(F.lit(1)).alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("s")
-        ).first()
-        parts.append(f"{row['n']}:{row['s']}")
+        for f in sorted(df.inputFiles()):
+            p = jvm.org.apache.hadoop.fs.Path(f)
+            st = p.getFileSystem(conf).getFileStatus(p)
+            parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()
+
+
+def fingerprint(spark: SparkSession, steps: Sequence[str | TextStep], seed: int, frames: Sequence[DataFrame]) -> str:
+    """Identity of a stored vocabulary: full step names, split seed and the inputs' version."""
+    parts = ["|".join(step_name(s) for s in steps), str(seed), data_version(spark, frames)]
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
 
 
@@ -118,8 +159,8 @@ def cached_vocabulary(spark: SparkSession, store: str, text_column: str, steps:
     """Reuse the vocabulary stored for this key and fingerprint, or build and store it.
 
     Each build writes a new attempt folder; Spark's ``_SUCCESS`` marker makes an attempt complete, and
-    the first complete attempt is the one read. Returns the rows (with ``cache_key``) and whether they
-    came from the store.
+    the first complete attempt is the one read, so a build stopped halfway is never used. Returns the
+    rows (with ``cache_key``) and whether they came from the store.
     """
     key = cache_key(text_column, steps)
     home = os.path.join(store, key, fingerprint(spark, steps, seed, inputs))
@@ -135,7 +176,7 @@ def cached_vocabulary(spark: SparkSession, store: str, text_column: str, steps:
 def write_vocab_json(vocab: DataFrame, path: str) -> None:
     """Write ``vocab.json``: part files that, read in name order, form one JSON object token -> id.
 
-    Entries are written by token id in parallel; keys keep non-ASCII characters unescaped.
+    Entries are written sorted by token id by many tasks; keys keep non-ASCII characters unescaped.
     """
     entry = F.regexp_extract(F.to_json(F.create_map(F.col("token"), F.col("token_id"))), r"^\{(.*)\}$", 1)
     body = vocab.select(
@@ -155,5 +196,4 @@ def read_vocab_json(spark: SparkSession, path: str) -> DataFrame:
     """Read a ``vocab.json`` written by ``write_vocab_json`` back to ``token, token_id`` rows."""
     lines = spark.read.text(path).where(~F.col("value").isin("{", "}"))
     obj = F.concat(F.lit("{"), F.regexp_replace(F.col("value"), r"^,", ""), F.lit("}"))
-    parsed = lines.select(F.explode(F.from_json(obj, "map<string,bigint>")).alias("token", "token_id"))
-    return parsed
+    return lines.select(F.explode(F.from_json(obj, "map<string,bigint>")).alias("token", "token_id"))
