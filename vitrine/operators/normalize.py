@@ -44,10 +44,13 @@ def _inline(df: DataFrame, columns: Sequence[str], stops: list[str], lemmas: dic
 
 def _joined(df: DataFrame, columns: Sequence[str], stop_words: DataFrame, lemma_forms: DataFrame,
             max_words: int, id_col: str, suffix: str) -> DataFrame:
-    parts = [
-        F.transform(ascii_word_list(F.col(c)), lambda w, i, k=k: F.struct(F.lit(k).alias("c"), i.alias("p"), w.alias("w")))
-        for k, c in enumerate(columns)
-    ]
+    def tagged(k: int, c: str):
+        return F.transform(ascii_word_list(F.col(c)), lambda w, i: F.struct(F.lit(k).alias("c"), i.alias("p"), w.alias("w")))
+
+    def of_column(k: int):
+        return F.slice(F.array_sort(F.filter(F.col("ws"), lambda t: t["c"] == F.lit(k))), 1, max_words)
+
+    parts = [tagged(k, c) for k, c in enumerate(columns)]
     words = df.select(F.col(id_col).alias("__id"), F.explode(F.concat(*parts)).alias("t")).select(
         "__id", F.col("t.c").alias("c"), F.col("t.p").alias("p"), F.col("t.w").alias("w")
     )
@@ -57,7 +60,7 @@ def _joined(df: DataFrame, columns: Sequence[str], stop_words: DataFrame, lemma_
     grouped = kept.groupBy("__id").agg(F.collect_list(F.struct("c", "p", "w")).alias("ws"))
     outs = []
     for k, c in enumerate(columns):
-        mine = F.slice(F.array_sort(F.filter(F.col("ws"), lambda t, k=k: t["c"] == F.lit(k))), 1, max_words)
+        mine = of_column(k)
         outs.append(F.array_join(F.transform(mine, lambda t: t["w"]), " ").alias(f"{c}{suffix}"))
     normalized = grouped.select(F.col("__id").alias(id_col), *outs)
     result = df.join(normalized, id_col, "left")
