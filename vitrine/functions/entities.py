@@ -59,7 +59,7 @@ _SPECIAL_CODEPOINTS = {
 }
 
 
-def _literal_map(d: dict) -> Column:
+def literal_map(d: dict) -> Column:
     """A constant string map, written as one JSON literal that the optimizer folds once."""
     return F.from_json(F.lit(json.dumps(d, sort_keys=True)), "map<string,string>")
 
@@ -71,8 +71,8 @@ _SPECIALS = None
 def _tables() -> tuple[Column, Column]:
     global _NAMES, _SPECIALS
     if _NAMES is None:
-        _NAMES = _literal_map(dict(html.entities.html5))
-        _SPECIALS = _literal_map({str(k): v for k, v in _SPECIAL_CODEPOINTS.items()})
+        _NAMES = literal_map(dict(html.entities.html5))
+        _SPECIALS = literal_map({str(k): v for k, v in _SPECIAL_CODEPOINTS.items()})
     return _NAMES, _SPECIALS
 
 

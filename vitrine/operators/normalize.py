@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.entities import decode_entities
+from vitrine.functions.entities import decode_entities, literal_map
 from vitrine.functions.text import strip_markup
 
 # Dictionaries up to this many entries are applied inside rows; larger ones are joined.
@@ -28,14 +28,11 @@ def ascii_word_list(col: Column) -> Column:
 
 def _inline(df: DataFrame, columns: Sequence[str], stops: list[str], lemmas: dict[str, str],
             max_words: int, suffix: str) -> DataFrame:
-    stop_arr = F.array(*[F.lit(w) for w in sorted(stops)]) if stops else F.array().cast("array<string>")
-    lemma_map = (
-        F.create_map(*[x for k in sorted(lemmas) for x in (F.lit(k), F.lit(lemmas[k]))])
-        if lemmas else F.create_map().cast("map<string,string>")
-    )
+    stop_set = literal_map({w: "1" for w in stops})
+    lemma_map = literal_map(lemmas)
     outs = []
     for c in columns:
-        words = F.filter(ascii_word_list(F.col(c)), lambda w: ~F.array_contains(stop_arr, w))
+        words = F.filter(ascii_word_list(F.col(c)), lambda w: F.element_at(stop_set, w).isNull())
         words = F.slice(words, 1, max_words)
         words = F.transform(words, lambda w: F.coalesce(F.element_at(lemma_map, w), w))
         outs.append(F.array_join(words, " ").alias(f"{c}{suffix}"))
