@@ -248,3 +248,12 @@ NEWEST_IDS_SQL = """
 SELECT row_key, CAST(row_number() OVER (ORDER BY row_key DESC) AS INTEGER) AS rank
 FROM (SELECT DISTINCT row_key FROM listings) ORDER BY row_key DESC LIMIT 1000
 """
+
+PRODUCTS_TEXT_SQL = f"""
+WITH {KEPT_LISTINGS_SQL}
+SELECT coalesce(k.row_key, c.row_key) AS id,
+       (CASE WHEN k.designation IS NULL OR k.designation = 'NA' THEN '' ELSE k.designation END) || ' ' ||
+       (CASE WHEN k.description IS NULL OR k.description = 'NA' THEN '' ELSE k.description END) AS text,
+       c.prdtypecode
+FROM kept k FULL OUTER JOIN codes c ON k.row_key = c.row_key
+"""
