@@ -257,3 +257,15 @@ SELECT coalesce(k.row_key, c.row_key) AS id,
        c.prdtypecode
 FROM kept k FULL OUTER JOIN codes c ON k.row_key = c.row_key
 """
+
+LISTING_PRODUCTS_SQL = f"""
+WITH {KEPT_LISTINGS_SQL}
+SELECT k.row_key AS id,
+       CASE WHEN designation IS NULL OR designation = 'NA' THEN '' ELSE designation END AS designation,
+       CASE WHEN description IS NULL OR description = 'NA' THEN '' ELSE description END AS description,
+       (CASE WHEN designation IS NULL OR designation = 'NA' THEN '' ELSE designation END) || ' ' ||
+       (CASE WHEN description IS NULL OR description = 'NA' THEN '' ELSE description END) AS text,
+       CAST(productid AS VARCHAR) AS productid, CAST(imageid AS VARCHAR) AS imageid, c.prdtypecode,
+       'image_' || CAST(imageid AS VARCHAR) || '_product_' || CAST(productid AS VARCHAR) AS image_name
+FROM kept k LEFT JOIN codes c ON k.row_key = c.row_key
+"""
