@@ -3,14 +3,13 @@
 Decoding is one left-to-right pass, so ``&amp;lt;`` gives ``&lt;`` and never ``<``. The result is the
 same as Python's ``html.unescape``:
 
-* Text whose references are all among the common named ones (the markup basics and the Latin-1
-  letters and signs of French listings, each followed by ``;``) is decoded by a chain of literal
-  replacements, ``&amp;`` last.
-* Any other text holding an ``&`` reference is cut into pieces (references and plain runs); each
-  reference is decoded on its own (numeric ones from their code point, named ones from the full HTML5
-  table, with the standard's longest-prefix rule for names without ``;``) and the pieces are joined.
-
-Both tables come from Python's standard ``html.entities.html5``; the handful of code points that the
+A text holding an ``&`` is cut into pieces (references and runs of plain text) by one regular
+expression; each reference is decoded on its own (numeric ones from their code point; named ones from
+a small table of the common names first, then the full HTML5 table, with the standard's
+longest-prefix rule for names without ``;``) and the pieces are joined again. Text without ``&`` is
+returned as it is.
+
+The tables come from Python's standard ``html.entities.html5``; the handful of code points that the
 standard decodes specially (NUL, C1 controls, non-characters) are derived from ``html.unescape``.
 """
 
@@ -23,7 +22,7 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Named references decoded by literal replacement: the markup basics, then the Latin-1 letters and
+# Named references looked up first (a small table): the markup basics, then the Latin-1 letters and
 # signs of French listings.
 COMMON_ENTITIES = [
     "lt", "gt", "quot", "apos", "nbsp",
@@ -42,10 +41,6 @@ COMMON_ENTITIES = [
 
 _COMMON = {name: html.entities.html5[name + ";"] for name in COMMON_ENTITIES}
 
-# A reference the replacement chain does not handle: "&" then "#" or a name character, unless it is
-# "&amp;" or one of the common names followed by ";".
-_OTHER_REFERENCE = "&(?!(?:amp|" + "|".join(COMMON_ENTITIES) + ");)[^\\t\\n\\f <&;]"
-
 # One piece of a text: a numeric reference, a named reference (up to 32 name characters), a run of
 # plain text, or a lone "&".
 _PIECE = r"&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[^\t\n\f <&#;]{1,32};?|[^&]+|&"
@@ -66,13 +61,15 @@ def literal_map(d: dict) -> Column:
 
 _NAMES = None
 _SPECIALS = None
+_COMMON_MAP = None
 
 
 def _tables() -> tuple[Column, Column]:
-    global _NAMES, _SPECIALS
+    global _NAMES, _SPECIALS, _COMMON_MAP
     if _NAMES is None:
         _NAMES = literal_map(dict(html.entities.html5))
         _SPECIALS = literal_map({str(k): v for k, v in _SPECIAL_CODEPOINTS.items()})
+        _COMMON_MAP = literal_map({f"{k};": v for k, v in {**_COMMON, "amp": "&"}.items()})
     return _NAMES, _SPECIALS
 
 
@@ -110,7 +107,7 @@ def _decode_piece(p: Column) -> Column:
     # the longest known prefix of the name (at least two characters), then the rest as text
     first = F.when(n > 2, F.get(cands, 0))
     prefix = F.when(first.isNotNull(), F.concat(first["v"], F.substring(s, first["x"] + 1, 1000)))
-    named = F.when(p.startswith("&") & (n > 0), F.coalesce(F.element_at(names, s), prefix))
+    named = F.when(p.startswith("&") & (n > 0), F.coalesce(F.element_at(_COMMON_MAP, s), F.element_at(names, s), prefix))
     return F.coalesce(numeric, named, p)
 
 
@@ -119,17 +116,6 @@ def _piecewise(col: Column) -> Column:
     return F.array_join(F.transform(pieces, _decode_piece), "")
 
 
-def _common_chain(col: Column) -> Column:
-    out = col
-    for name, char in _COMMON.items():
-        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
-
-
 def decode_entities(col: Column) -> Column:
     """Decode every HTML character reference in ``col`` (null stays null)."""
-    return (
-        F.when(~col.contains("&"), col)
-        .when(col.rlike(_OTHER_REFERENCE), _piecewise(col))
-        .otherwise(_common_chain(col))
-    )
+    return F.when(~col.contains("&"), col).otherwise(_piecewise(col))

@@ -88,8 +88,10 @@ def build_vocabulary(train_texts: DataFrame, steps: Sequence[str | TextStep], id
     return rank_vocabulary(counts, splits, with_unk=with_unk)
 
 
-def lookup_ids(occ: DataFrame, vocab: DataFrame, broadcast_rows: int = 2_000_000, salt: int = 16) -> DataFrame:
-    """Join token occurrences (``id, pos, token``) to their ``token_id``; unknown tokens drop.
+def lookup_ids(occ: DataFrame, vocab: DataFrame, broadcast_rows: int = 2_000_000, salt: int = 16,
+               how: str = "inner") -> DataFrame:
+    """Join token occurrences (``id, pos, token``) to their ``token_id``; unknown tokens drop (or get a
+    null id with ``how="left"``).
 
     A vocabulary of at most ``broadcast_rows`` rows (counted first) is broadcast. A larger one is
     joined by a salted shuffle: each occurrence gets a salt from its position and the vocabulary is
@@ -97,26 +99,30 @@ def lookup_ids(occ: DataFrame, vocab: DataFrame, broadcast_rows: int = 2_000_000
     """
     v = vocab.select("token", F.col("token_id").cast("long").alias("token_id"))
     if v.count() <= broadcast_rows:
-        return occ.join(F.broadcast(v), "token")
+        return occ.join(F.broadcast(v), "token", how)
     salted = occ.withColumn("__salt", F.pmod(F.xxhash64("id", "pos"), F.lit(salt)))
     rep = v.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)).cast("array<bigint>")))
-    return salted.join(rep, ["token", "__salt"]).drop("__salt")
+    return salted.join(rep, ["token", "__salt"], how).drop("__salt")
 
 
 def encode(texts: DataFrame, vocab: DataFrame, steps: Sequence[str | TextStep], text_col: str = "text") -> DataFrame:
     """Replace ``text_col`` with ``token_ids``: vocabulary ids of the cleaned tokens in text order.
 
     Unknown tokens are dropped and a text with none known keeps an empty array. Also adds ``n_tokens``
-    (tokens before the lookup). The known ids are regrouped per text and put back in token order.
+    (tokens before the lookup). Texts are tokenized once; the occurrences are looked up and regrouped
+    per text, and put back in token order.
     """
-    tok = tokenize(texts, steps, text_col)
-    hits = lookup_ids(occurrences(tok), vocab).groupBy("id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "token_id"))).alias("__hits")
+    occ = occurrences(tokenize(texts.select("id", text_col), steps, text_col))
+    found = lookup_ids(occ, vocab, how="left")
+    per_text = found.groupBy("id").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.array_sort(F.collect_list(F.when(F.col("token_id").isNotNull(), F.struct("pos", "token_id")))).alias("__hits"),
     )
-    base = tok.select(*[c for c in tok.columns if c not in (text_col, "tokens")], F.size("tokens").alias("n_tokens"))
-    out = base.join(hits, "id", "left")
+    base = texts.drop(text_col)
+    out = base.join(per_text, "id", "left")
     ids = F.coalesce(F.transform("__hits", lambda s: s["token_id"]), F.array().cast("array<bigint>"))
-    return out.withColumn("token_ids", ids.cast("array<bigint>")).drop("__hits")
+    return out.withColumn("token_ids", ids.cast("array<bigint>")).withColumn(
+        "n_tokens", F.coalesce(F.col("__n"), F.lit(0)).cast("long")).drop("__hits", "__n")
 
 
 def step_short_name(step: str | TextStep) -> str:

@@ -33,10 +33,17 @@ def split_catalog(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return cat.attach_label(keyed, cat.label_mapping(labels))
 
 
+def stored_split_catalog(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """``split_catalog`` written once to the run folder and read back, so the vocabulary and the
+    encoding read the same stored texts instead of recomputing the catalog and its split."""
+    return materialize(spark, split_catalog(spark, root, seed), "catalog_split")
+
+
 def train_vocabulary(spark: SparkSession, root: str, seed: int = 42, steps=VOCAB_STEPS,
-                     with_unk: bool = True) -> DataFrame:
+                     with_unk: bool = True, catalog: DataFrame | None = None) -> DataFrame:
     """The ranked vocabulary (``token, freq, token_id``) of the training split's catalog texts."""
-    train = split_catalog(spark, root, seed).where(F.col("split") == "train").select("id", "text")
+    catalog = catalog if catalog is not None else split_catalog(spark, root, seed)
+    train = catalog.where(F.col("split") == "train").select("id", "text")
     return vc.build_vocabulary(train, steps, with_unk=with_unk)
 
 
@@ -88,9 +95,10 @@ def text_dataset(spark: SparkSession, root: str, seed: int = 42, vocab: DataFram
     The vocabulary is the training split's (stored once, then read); texts are encoded with the
     encoding steps (punctuation removed), unknown tokens dropped.
     """
+    catalog = stored_split_catalog(spark, root, seed)
     if vocab is None:
-        vocab = materialize(spark, train_vocabulary(spark, root, seed), "vocabulary")
-    rows = split_catalog(spark, root, seed).select("id", "split", "label", "text")
+        vocab = materialize(spark, train_vocabulary(spark, root, seed, catalog=catalog), "vocabulary")
+    rows = catalog.select("id", "split", "label", "text")
     return vc.encode(rows, vocab, ENCODE_STEPS)
 
 
