@@ -1,9 +1,9 @@
 """Token counts, the ranked vocabulary, encoding to ids, and vocabulary storage.
 
 Ranking follows the order a reader of the texts would see: most frequent first, equal counts by first
-appearance when texts are read by key descending and tokens left to right. Counting is two hash
-aggregations (per text, then per token) with map-side partial aggregation, so a very frequent token
-costs one partial row per task, not one row per occurrence in a single task.
+appearance when texts are read by key descending and tokens left to right. Counting is one aggregation
+per token with map-side partial aggregation, so a very frequent token costs one partial row per task,
+not one row per occurrence in a single task.
 """
 
 from __future__ import annotations
@@ -41,13 +41,13 @@ def occurrences(tokens: DataFrame) -> DataFrame:
 def token_counts(tokens: DataFrame) -> DataFrame:
     """``token, freq, first_id, first_pos`` over rows ``id, tokens``.
 
-    ``first_id``/``first_pos`` locate the first appearance when texts are read by id descending.
+    ``first_id``/``first_pos`` locate the first appearance when texts are read by id descending and
+    tokens left to right: the largest ``(id, -pos)``. One aggregation per token, partially applied in
+    each task, so only one row per distinct token and task is shuffled.
     """
-    per_text = occurrences(tokens).groupBy("id", "token").agg(
-        F.count(F.lit(1)).alias("n"), F.min("pos").alias("p"))
-    return per_text.groupBy("token").agg(
-        F.sum("n").alias("freq"), F.max("id").alias("first_id"), F.max_by("p", "id").alias("first_pos")
-    )
+    first = F.max(F.struct(F.col("id").alias("id"), (-F.col("pos")).alias("neg_pos")))
+    agg = occurrences(tokens).groupBy("token").agg(F.count(F.lit(1)).alias("freq"), first.alias("first"))
+    return agg.select("token", "freq", F.col("first.id").alias("first_id"), (-F.col("first.neg_pos")).alias("first_pos"))
 
 
 def rank_vocabulary(counts: DataFrame, id_splits: list[float], with_unk: bool = True) -> DataFrame:

@@ -29,7 +29,8 @@ def load_catalog(spark: SparkSession, listings: DataFrame, labels: DataFrame, ta
     Existing product rows always win; only keys not yet present are appended. The mapping keeps the
     labels it has and numbers new codes after them; each mapping version is published all or
     nothing, and readers take the newest. A rerun over the same deliveries adds nothing. Returns
-    counts of appended products, skipped listing rows (repeats of a key) and new codes.
+    counts of appended products, skipped listing rows (repeats of a key, listed row by row by
+    ``skipped_ids_report``) and new codes.
     """
     products_path = os.path.join(target, "products")
     mapping_root = os.path.join(target, "label_mapping")
@@ -50,8 +51,8 @@ def load_catalog(spark: SparkSession, listings: DataFrame, labels: DataFrame, ta
     if load is not None:
         rows = rows.withColumn("loaded_in", F.lit(load).cast("int"))
     appended = append_absent(spark, rows, products_path, ["id"])
-    skipped = cat.skipped_rows(listings).count()
-    return {"appended": appended, "skipped_rows": skipped, "new_codes": new_codes}
+    sizes = listings.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("row_key").alias("keys")).first()
+    return {"appended": appended, "skipped_rows": sizes["rows"] - sizes["keys"], "new_codes": new_codes}
 
 
 def latest_mapping_path(spark: SparkSession, mapping_root: str) -> str | None:
