@@ -194,27 +194,16 @@ def catalog_texts(listings: DataFrame, labels: DataFrame) -> DataFrame:
 def skipped_rows(listings: DataFrame) -> DataFrame:
     """Listing rows a load skips because their key is already present.
 
-    One row per listing row other than the kept one (three equal rows give two). Rows equal to the kept
-    row are counted per key and expanded, so no key's rows are ever ranked in one task.
+    One row per listing row other than the kept one (three equal rows give two). Among the rows equal
+    to the kept row, the one with the smallest row id (its scan partition and place in it) is the kept
+    one; the smallest id per key is a partially aggregated ``min``, so even a key holding a large share
+    of all rows is never gathered into one task.
     """
-    rows = with_kept(listings)
+    rows = with_kept(listings.withColumn("__rid", F.monotonically_increasing_id()))
     is_kept_copy = same_listing() & F.col("delivered_at").eqNullSafe(F.col("kept_delivered_at"))
-    others = rows.where(~is_kept_copy).select(
-        "row_key", "delivered_at", F.col("kept_delivered_at"), (~same_listing()).alias("changed")
-    )
-    copies = (
-        rows.where(is_kept_copy)
-        .groupBy("row_key", "kept_delivered_at")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select(
-            "row_key",
-            F.explode(F.array_repeat(F.col("kept_delivered_at"), (F.col("n") - 1).cast("int"))).alias("delivered_at"),
-            "kept_delivered_at",
-            F.lit(False).alias("changed"),
-        )
-    )
-    return others.unionByName(copies)
+    first = rows.where(is_kept_copy).groupBy("row_key").agg(F.min("__rid").alias("__first"))
+    out = rows.join(first, "row_key", "left").where(F.col("__first").isNull() | (F.col("__rid") != F.col("__first")))
+    return out.select("row_key", "delivered_at", "kept_delivered_at", (~same_listing()).alias("changed"))
 
 
 def delivery_audit(listings: DataFrame) -> DataFrame:
