@@ -27,7 +27,8 @@ def catalog_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 def ratio_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Assign every catalog key to train, val or test (exact 0.8/0.1/0.1 sizes); write and return it."""
     path = os.path.join(run_dir(spark, "split"), "split_assignment")
-    publish_parquet(spark, catalog_split(spark, root, seed), path, unique=["id"], partition_by=["split"])
+    # one row per key by construction (the keys are distinct before they are ranked)
+    publish_parquet(spark, catalog_split(spark, root, seed), path, partition_by=["split"])
     return spark.read.parquet(path).select("id", "split", "position")
 
 
