@@ -118,3 +118,20 @@ def test_text_classifier_beats_the_majority_and_reloads(spark, data_dir):
     assert report.accuracy >= 2 * report.majority_share
     rows = models.model_roundtrip(spark, root).collect()
     assert rows and all(r.prediction == r.reloaded_prediction for r in rows)
+
+
+def test_encoding_options_and_disjoint_sets(spark):
+    from vitrine.operators import vocab as vc
+
+    texts = spark.createDataFrame([(1, "a b c"), (2, "c b d"), (3, "x")], "id long, text string")
+    vocab = vc.build_vocabulary(texts.where("id < 3"), [])
+    ids = {r.token: r.token_id for r in vocab.collect()}
+    assert ids == {"c": 0, "b": 1, "d": 2, "a": 3, "<unk>": 4}
+    drop = {r.id: list(r.token_ids) for r in vc.encode(texts, vocab, []).collect()}
+    unk = {r.id: list(r.token_ids) for r in vc.encode(texts, vocab, [], oov="unk").collect()}
+    assert drop[3] == [] and unk[3] == [4] and drop[1] == [3, 1, 0]
+    rows = spark.createDataFrame([(i, "t", str(i % 2)) for i in range(40)], "id long, target string, label string")
+    sets = sp.class_samples(rows, "label", n_train=5, n_val=3, disjoint=True).collect()
+    val = {r.id for r in sets if r.split == "val"}
+    test_ids = {r.id for r in sets if r.split == "test"}
+    assert val and not (val & test_ids)

@@ -38,3 +38,11 @@ def test_both_paths_match_plain_python(spark):
         out = normalize_columns(df, ["designation", "description"], stops, lemmas, inline_rows=inline_rows)
         got = {r.id: (r.designation_norm, r.description_norm) for r in out.collect()}
         assert got == expected
+
+
+def test_unicode_letters_keep_accents(spark):
+    df = spark.createDataFrame([(1, "Télé Été", "")], "id long, designation string, description string")
+    stops = spark.createDataFrame([("de",)], "word string")
+    lemmas = spark.createDataFrame([("télé", "tv")], "form string, lemma string")
+    out = normalize_columns(df, ["designation"], stops, lemmas, letters="unicode").first()
+    assert out.designation_norm == "tv été"

@@ -20,19 +20,23 @@ from vitrine.functions.text import strip_markup
 INLINE_DICTIONARY_ROWS = 20_000
 
 
-def ascii_word_list(col: Column) -> Column:
-    """Markup removed, references decoded, non-ASCII-letters as breaks, lower-cased words."""
+# What a word is made of: ASCII letters only (accented letters break words), or any Unicode letter.
+LETTERS = {"ascii": "[A-Za-z]+", "unicode": "\\p{L}+"}
+
+
+def ascii_word_list(col: Column, letters: str = "ascii") -> Column:
+    """Markup removed, references decoded, non-letters as breaks, lower-cased words."""
     plain = decode_entities(strip_markup(F.coalesce(col, F.lit(""))))
-    return F.transform(F.regexp_extract_all(plain, F.lit("[A-Za-z]+"), 0), lambda w: F.lower(w))
+    return F.transform(F.regexp_extract_all(plain, F.lit(LETTERS[letters]), 0), lambda w: F.lower(w))
 
 
 def _inline(df: DataFrame, columns: Sequence[str], stops: list[str], lemmas: dict[str, str],
-            max_words: int, suffix: str) -> DataFrame:
+            max_words: int, suffix: str, letters: str) -> DataFrame:
     stop_set = literal_map({w: "1" for w in stops})
     lemma_map = literal_map(lemmas)
     outs = []
     for c in columns:
-        words = F.filter(ascii_word_list(F.col(c)), lambda w: F.element_at(stop_set, w).isNull())
+        words = F.filter(ascii_word_list(F.col(c), letters), lambda w: F.element_at(stop_set, w).isNull())
         words = F.slice(words, 1, max_words)
         words = F.transform(words, lambda w: F.coalesce(F.element_at(lemma_map, w), w))
         outs.append(F.array_join(words, " ").alias(f"{c}{suffix}"))
@@ -40,9 +44,9 @@ def _inline(df: DataFrame, columns: Sequence[str], stops: list[str], lemmas: dic
 
 
 def _joined(df: DataFrame, columns: Sequence[str], stop_words: DataFrame, lemma_forms: DataFrame,
-            max_words: int, id_col: str, suffix: str) -> DataFrame:
+            max_words: int, id_col: str, suffix: str, letters: str) -> DataFrame:
     def tagged(k: int, c: str):
-        return F.transform(ascii_word_list(F.col(c)), lambda w, i: F.struct(F.lit(k).alias("c"), i.alias("p"), w.alias("w")))
+        return F.transform(ascii_word_list(F.col(c), letters), lambda w, i: F.struct(F.lit(k).alias("c"), i.alias("p"), w.alias("w")))
 
     def of_column(k: int):
         return F.slice(F.array_sort(F.filter(F.col("ws"), lambda t: t["c"] == F.lit(k))), 1, max_words)
@@ -66,17 +70,18 @@ def _joined(df: DataFrame, columns: Sequence[str], stop_words: DataFrame, lemma_
 
 def normalize_columns(df: DataFrame, columns: Sequence[str], stop_words: DataFrame, lemma_forms: DataFrame,
                       max_words: int = 100, id_col: str = "id", suffix: str = "_norm",
-                      inline_rows: int = INLINE_DICTIONARY_ROWS) -> DataFrame:
+                      inline_rows: int = INLINE_DICTIONARY_ROWS, letters: str = "ascii") -> DataFrame:
     """Add ``<column>_norm`` for each column: lemmatized, stop-word-free ASCII words joined by a space.
 
     Null becomes ``""``; markup is removed and references decoded; every character that is not an ASCII
     letter breaks words; words are lower-cased; stop words are dropped (order and repeats of the rest
-    kept); known forms become their lemma; the first ``max_words`` words are kept.
+    kept); known forms become their lemma; the first ``max_words`` words are kept. ``letters="unicode"``
+    keeps accented letters inside words.
     """
     n_stop = stop_words.count()
     n_lemma = lemma_forms.count()
     if n_stop <= inline_rows and n_lemma <= inline_rows:
         stops = [r["word"] for r in stop_words.select("word").collect()]
         lemmas = {r["form"]: r["lemma"] for r in lemma_forms.select("form", "lemma").collect()}
-        return _inline(df, columns, stops, lemmas, max_words, suffix)
-    return _joined(df, columns, stop_words, lemma_forms, max_words, id_col, suffix)
+        return _inline(df, columns, stops, lemmas, max_words, suffix, letters)
+    return _joined(df, columns, stop_words, lemma_forms, max_words, id_col, suffix, letters)

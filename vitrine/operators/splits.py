@@ -63,7 +63,7 @@ def seeded_shuffle(keys: DataFrame, seed: int = 42, salt: str = "shuffle", id_co
 
 
 def class_samples(rows: DataFrame, class_col: str, n_train: int = 600, n_val: int = 50, seed: int = 42,
-                  salt: str = "sample", strict: bool = False) -> DataFrame:
+                  salt: str = "sample", strict: bool = False, disjoint: bool = False) -> DataFrame:
     """Class-balanced train, validation and test sets.
 
     Per class, keys ordered by digest then key: ranks 1..n_train are ``train`` and the next ``n_val``
@@ -85,7 +85,7 @@ def class_samples(rows: DataFrame, class_col: str, n_train: int = 600, n_val: in
     picked = top.select(
         "id", F.when(F.col("__rank") <= n_train, F.lit("train")).otherwise(F.lit("val")).alias("split")
     )
-    train_ids = picked.where(F.col("split") == "train").select("id")
-    rest = rows.join(train_ids, "id", "left_anti").withColumn("split", F.lit("test"))
+    held = picked.select("id") if disjoint else picked.where(F.col("split") == "train").select("id")
+    rest = rows.join(held, "id", "left_anti").withColumn("split", F.lit("test"))
     sampled = rows.join(picked, "id")
     return sampled.unionByName(rest).join(F.broadcast(sizes), class_col, "left")

@@ -105,15 +105,23 @@ def lookup_ids(occ: DataFrame, vocab: DataFrame, broadcast_rows: int = 2_000_000
     return salted.join(rep, ["token", "__salt"], how).drop("__salt")
 
 
-def encode(texts: DataFrame, vocab: DataFrame, steps: Sequence[str | TextStep], text_col: str = "text") -> DataFrame:
+def encode(texts: DataFrame, vocab: DataFrame, steps: Sequence[str | TextStep], text_col: str = "text",
+           oov: str = "drop") -> DataFrame:
     """Replace ``text_col`` with ``token_ids``: vocabulary ids of the cleaned tokens in text order.
 
-    Unknown tokens are dropped and a text with none known keeps an empty array. Also adds ``n_tokens``
+    Unknown tokens are dropped (``oov="drop"``, so a text with none known keeps an empty array) or
+    become the id of ``<unk>`` (``oov="unk"``). Also adds ``n_tokens``
     (tokens before the lookup). Texts are tokenized once; the occurrences are looked up and regrouped
     per text, and put back in token order.
     """
+    if oov not in ("drop", "unk"):
+        raise ValueError("oov must be 'drop' or 'unk'")
     occ = occurrences(tokenize(texts.select("id", text_col), steps, text_col))
     found = lookup_ids(occ, vocab, how="left")
+    if oov == "unk":
+        unk = vocab.where(F.col("token") == UNK).select(F.col("token_id").cast("long").alias("__unk"))
+        found = found.join(F.broadcast(unk), how="left").withColumn(
+            "token_id", F.coalesce("token_id", "__unk")).drop("__unk")
     per_text = found.groupBy("id").agg(
         F.count(F.lit(1)).alias("__n"),
         F.array_sort(F.collect_list(F.when(F.col("token_id").isNotNull(), F.struct("pos", "token_id")))).alias("__hits"),
