@@ -58,10 +58,25 @@ def dense_positions(
     return out.drop(*drop)
 
 
-def quantile_bucketizer(df: DataFrame, column: str, n_buckets: int = 256, rel_error: float = 1e-3) -> list[float]:
-    """Cut points that split ``column`` into about ``n_buckets`` equal parts (``n_buckets`` values at most)."""
+# Ranges holding about this many rows each keep every ranking task small; the number of ranges is kept
+# between MIN_BUCKETS and MAX_BUCKETS so the broadcast table of bucket offsets stays small.
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 256
+MAX_BUCKETS = 1 << 16
+
+
+def bucket_count(n_rows: int) -> int:
+    """How many value ranges to cut ``n_rows`` rows into."""
+    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, -(-n_rows // ROWS_PER_BUCKET))))
+
+
+def quantile_bucketizer(df: DataFrame, column: str, n_buckets: int | None = None, rel_error: float = 1e-3) -> list[float]:
+    """Cut points that split ``column`` into about ``n_buckets`` equal parts (sized from the row count
+    when not given)."""
+    if n_buckets is None:
+        n_buckets = bucket_count(df.count())
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = df.select(F.col(column).cast("double").alias(column)).approxQuantile(column, probs, rel_error)
+    cuts = df.select(F.col(column).cast("double").alias(column)).approxQuantile(column, probs, min(rel_error, 0.5 / n_buckets))
     return [float("-inf")] + sorted(set(cuts)) + [float("inf")]
 
 
@@ -74,12 +89,13 @@ def bucketize(df: DataFrame, column: str, splits: list[float], out: str) -> Data
 
 
 def ranked_desc(df: DataFrame, column: str, k: int | None = None, name: str = "rank",
-                n_buckets: int = 256) -> DataFrame:
+                n_buckets: int | None = None) -> DataFrame:
     """Add ``name``: 1 for the largest ``column`` value, counting up (values must be distinct).
 
     With ``k`` only the first ``k`` rows are kept: a top-k sort (each task keeps its own top ``k``) and a
     rank over at most ``k`` rows. Without ``k`` every row is ranked by ``dense_positions`` over value
-    ranges taken from approximate quantiles, so no task sees more than about 1/``n_buckets`` of rows.
+    ranges taken from approximate quantiles (about a million rows per range), so no task ranks more than
+    one range.
     """
     if k is not None:
         top = df.orderBy(F.col(column).desc()).limit(k)

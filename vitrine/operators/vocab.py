@@ -23,9 +23,10 @@ from vitrine.sources.files import child_dirs, committed
 
 UNK = "<unk>"
 
-# Tokens seen at most this often are ranked in buckets of their first text's key range as well as
-# their count, so the long tail of rare tokens is spread over many tasks.
-RARE_FREQ = 1000
+# Tokens seen at most this often (the long tail, where most distinct tokens are) are ranked in buckets
+# of their first text's key range as well as their count, so the tail is spread over many tasks while
+# the table of bucket offsets stays small.
+RARE_FREQ = 8
 
 
 def tokenize(texts: DataFrame, steps: Sequence[str | TextStep], text_col: str = "text") -> DataFrame:
@@ -74,7 +75,7 @@ def rank_vocabulary(counts: DataFrame, id_splits: list[float], with_unk: bool =
     return ranked.unionByName(unk)
 
 
-def build_vocabulary(train_texts: DataFrame, steps: Sequence[str | TextStep], id_buckets: int = 256,
+def build_vocabulary(train_texts: DataFrame, steps: Sequence[str | TextStep], id_buckets: int | None = None,
                      with_unk: bool = True) -> DataFrame:
     """The ranked vocabulary of ``train_texts`` (``id, text``) cleaned by ``steps``.
 
