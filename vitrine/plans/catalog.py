@@ -135,7 +135,8 @@ def newest_ids(spark: SparkSession, root: str, k: int | None = 1000) -> DataFram
     return ranked_desc(keys, "row_key", k=k, name="rank").select("row_key", F.col("rank").cast("int"))
 
 
-# Reference SQL (DuckDB) for the catalog jobs, over the input tables registered as views.
+# SQL (DuckDB) stating what the catalog jobs return, over the input tables registered as views; the
+# tests compare the jobs with it.
 
 KEPT_LISTINGS_SQL = """
     kept AS (

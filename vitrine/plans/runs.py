@@ -103,7 +103,8 @@ def early_stop(spark: SparkSession, root: str) -> DataFrame:
     return hist.early_stop(hist.clean_history(tables.run_metrics(spark, root)))
 
 
-# Reference SQL (DuckDB) for the run jobs.
+# SQL (DuckDB) stating what the run jobs return, over the input tables registered as views; the tests
+# compare the jobs with it.
 
 _SCORED_SQL = """
     scored AS (SELECT DISTINCT run_id, row_key, label, scores FROM predictions),

@@ -71,7 +71,8 @@ def split_null_check(spark: SparkSession, root: str, seed: int = 42, strict: boo
     return out
 
 
-# Reference SQL (DuckDB) for the split jobs.
+# SQL (DuckDB) stating what the split jobs return, over the input tables registered as views; the
+# tests compare the jobs with it.
 
 SPLIT_SQL = """
     keys AS (SELECT row_key AS id FROM listings UNION SELECT row_key FROM listing_labels),
