@@ -205,7 +205,7 @@ SELECT model, run_id, f1 AS test_f1_score, runs FROM (
            row_number() OVER (PARTITION BY model ORDER BY f1 DESC, run_id) AS rn FROM scored) WHERE rn = 1
 """
 
-PLATEAU_SCHEDULE_SQL = f"""
+_PLATEAU_SQL = f"""
 WITH RECURSIVE {_CLEAN_SQL},
     v AS (SELECT run_id, CAST(step AS INTEGER) AS step, value,
                  row_number() OVER (PARTITION BY run_id ORDER BY step) AS i FROM clean WHERE key = 'val_loss'),
@@ -228,5 +228,39 @@ WITH RECURSIVE {_CLEAN_SQL},
                      (CASE WHEN f.cool > 0 THEN 0
                            WHEN NOT isnan(v.value) AND v.value < f.best * (1 - 1e-4) THEN 0 ELSE f.bad + 1 END) > 3 AS dropnow
               FROM f JOIN v ON v.run_id = f.run_id AND v.i = f.i + 1))
+"""
+
+PLATEAU_SCHEDULE_SQL = f"""{_PLATEAU_SQL}
 SELECT run_id, step, val_loss, lr, adjusted FROM f
 """
+
+_EARLY_STOP_SQL = f"""{_PLATEAU_SQL},
+    g(run_id, i, step, best, cnt, since, stop) AS (
+        SELECT run_id, i, step, val_loss, 0, 0, CAST(NULL AS INTEGER) FROM f WHERE i = 1
+        UNION ALL
+        SELECT run_id, i, step,
+               CASE WHEN worse THEN best0 ELSE val_loss END,
+               CASE WHEN adjusted THEN 0 WHEN worse THEN cnt0 + 1 ELSE 0 END,
+               CASE WHEN adjusted THEN 0 WHEN worse THEN since0 + 1 ELSE 0 END,
+               CASE WHEN stop0 IS NOT NULL THEN stop0
+                    WHEN worse AND cnt0 + 1 >= 5 AND since0 + 1 >= 5 THEN step END
+        FROM (SELECT f.run_id, f.i, f.step, f.val_loss, f.adjusted, g.best AS best0, g.cnt AS cnt0,
+                     g.since AS since0, g.stop AS stop0,
+                     coalesce(NOT isnan(g.best) AND NOT isnan(f.val_loss) AND g.best - f.val_loss < -0.01, false) AS worse
+              FROM g JOIN f ON f.run_id = g.run_id AND f.i = g.i + 1)),
+    stops AS (SELECT run_id, CAST(max(i) AS INTEGER) AS steps, CAST(arg_max(stop, i) AS INTEGER) AS stop_step,
+                     CAST(arg_max(cnt, i) AS INTEGER) AS final_count FROM g GROUP BY run_id)
+"""
+
+EARLY_STOP_SQL = f"""{_EARLY_STOP_SQL}
+SELECT run_id, steps, stop_step, final_count FROM stops
+"""
+
+RUN_METRICS_STREAM_MONITOR_SQL = f"""{_EARLY_STOP_SQL},
+    val AS (SELECT run_id, CAST(max(step) AS INTEGER) AS last_step,
+                   min(value) FILTER (WHERE NOT isnan(value)) AS best_val_loss
+            FROM clean WHERE key = 'val_loss' GROUP BY run_id)
+SELECT v.run_id, last_step, best_val_loss, stop_step,
+       CASE WHEN stop_step IS NOT NULL THEN 'stopped' ELSE 'running' END AS status
+FROM val v LEFT JOIN stops USING (run_id)
+"""
