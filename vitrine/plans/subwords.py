@@ -39,14 +39,14 @@ def subword_dataset_build(spark: SparkSession, root: str, seed: int = 42, model_
 
 def subword_classifier_train_eval(spark: SparkSession, root: str, seed: int = 42, model_path: str | None = None) -> DataFrame:
     """Fit a classifier on the unmasked subword ids of the training split and report test metrics."""
-    from vitrine.plans.models import _labelled, log_run
+    from vitrine.plans.models import labelled, log_run
 
     folder = run_dir(spark, "subword_classifier")
     ds = materialize(spark, subword_dataset(spark, root, seed, model_path), "subword_dataset", partition_by=["split"])
     ids = ds.withColumn("token_ids", F.slice("input_ids", 2, F.col("length") - 2).cast("array<bigint>"))
-    model = md.subword_classifier().fit(_labelled(ids, "train"))
+    model = md.subword_classifier().fit(labelled(ids, "train"))
     model.write().save(os.path.join(folder, "model"))
-    report = materialize(spark, md.test_report(md.scored(model, _labelled(ids, "test"))
+    report = materialize(spark, md.test_report(md.scored(model, labelled(ids, "test"))
                                                .withColumn("label", F.col("label").cast("int"))), "subword_report")
     log_run(spark, "subword_naive_bayes", {"max_len": 512, "split_seed": seed}, report, folder)
     return report
