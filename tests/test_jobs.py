@@ -123,6 +123,7 @@ def test_text_classifier_beats_the_majority_and_reloads(spark, data_dir):
 def test_encoding_options_and_disjoint_sets(spark):
     from vitrine.operators import vocab as vc
 
+    # made-up texts for the test
     texts = spark.createDataFrame([(1, "a b c"), (2, "c b d"), (3, "x")], "id long, text string")
     vocab = vc.build_vocabulary(texts.where("id < 3"), [])
     ids = {r.token: r.token_id for r in vocab.collect()}

@@ -20,6 +20,7 @@ def plain(text, limit=100):
     return " ".join(words[:limit])
 
 
+# made-up listings for the test
 ROWS = [
     (1, "Lampes de BUREAUX", "<p>Les lampes &amp; la  lumi&egrave;re</p>"),
     (2, None, ""),
@@ -41,6 +42,7 @@ def test_both_paths_match_plain_python(spark):
 
 
 def test_unicode_letters_keep_accents(spark):
+    # a made-up listing title for the test
     df = spark.createDataFrame([(1, "Télé Été", "")], "id long, designation string, description string")
     stops = spark.createDataFrame([("de",)], "word string")
     lemmas = spark.createDataFrame([("télé", "tv")], "form string, lemma string")
