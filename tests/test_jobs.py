@@ -136,3 +136,18 @@ def test_encoding_options_and_disjoint_sets(spark):
     val = {r.id for r in sets if r.split == "val"}
     test_ids = {r.id for r in sets if r.split == "test"}
     assert val and not (val & test_ids)
+
+
+def test_both_collations_give_the_same_batches(spark):
+    from vitrine.operators import batching
+
+    # made-up encoded rows for the test, with byte payloads standing in for photo tensors
+    rows = spark.createDataFrame(
+        [(i, "train" if i % 3 else "val", [i, i + 1][: 1 + i % 2], bytes([i % 256]) * 3, i % 4) for i in range(70)],
+        "id long, split string, token_ids array<bigint>, pixels binary, label int")
+    batched = batching.pad_batches(batching.assign_batches(rows, 8))
+    a = batching.collate(batched, ["padded_ids", "pixels", "label"]).collect()
+    b = batching.collate_large(batched, ["padded_ids", "pixels", "label"]).collect()
+    norm = lambda rs: sorted((r.split, r.batch_id, [list(x) for x in r.padded_ids], [bytes(p) for p in r.pixels],
+                              list(r.label)) for r in rs)
+    assert norm(a) == norm(b)
