@@ -151,3 +151,14 @@ def test_both_collations_give_the_same_batches(spark):
     norm = lambda rs: sorted((r.split, r.batch_id, [list(x) for x in r.padded_ids], [bytes(p) for p in r.pixels],
                               list(r.label)) for r in rs)
     assert norm(a) == norm(b)
+
+
+def test_extraction_rerun_gives_the_same_files(spark, small, tmp_path):
+    target = str(tmp_path / "photos")
+    first = sorted(images.archive_extract(spark, small, target=target).collect())
+    files = sorted(p.relative_to(target).as_posix() for p in (tmp_path / "photos").rglob("*") if p.is_file())
+    again = sorted(images.archive_extract(spark, small, target=target).collect())
+    files_again = sorted(p.relative_to(target).as_posix() for p in (tmp_path / "photos").rglob("*") if p.is_file())
+    assert first == again and files == files_again
+    assert files == sorted(r.member_path for r in first)
+    assert not any(".part-" in f for f in files)
