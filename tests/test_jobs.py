@@ -162,3 +162,10 @@ def test_extraction_rerun_gives_the_same_files(spark, small, tmp_path):
     assert first == again and files == files_again
     assert files == sorted(r.member_path for r in first)
     assert not any(".part-" in f for f in files)
+
+
+def test_metric_log_rerun_logs_nothing_twice(spark, odd, tmp_path):
+    log = str(tmp_path / "run_metrics")
+    first = sorted(runs.run_metrics_log(spark, odd, log_dir=log).collect())
+    again = sorted(runs.run_metrics_log(spark, odd, log_dir=log).collect())
+    assert first == again and len({(r.run_id, r.key) for r in first}) == len(first)
