@@ -75,7 +75,7 @@ def run_metrics_log(spark: SparkSession, root: str, log_dir: str | None = None)
     rows = mt.metric_rows(ev, ["run_id"], TEST_METRIC_KEYS)
     path = log_dir or os.path.join(run_dir(spark, "metric_log"), "run_metrics")
     append_absent(spark, rows, path, ["run_id", "key", "step"], partition_by=["run_id"])
-    return spark.read.parquet(path).select("run_id", "key", F.col("step").cast("int"), "value")
+    return spark.read.schema(rows.schema).parquet(path).select("run_id", "key", F.col("step").cast("int"), "value")
 
 
 def run_history_clean(spark: SparkSession, root: str) -> DataFrame:

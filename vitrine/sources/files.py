@@ -81,7 +81,7 @@ def publish_parquet(spark: SparkSession, df: DataFrame, path: str, unique: list[
     writer.parquet(staging)
     if unique:
         try:
-            assert_unique(spark.read.parquet(staging), unique, path)
+            assert_unique(spark.read.schema(df.schema).parquet(staging), unique, path)
         except ValueError:
             delete_own(spark, staging)
             raise
@@ -97,7 +97,7 @@ def append_absent(spark: SparkSession, df: DataFrame, path: str, keys: list[str]
     """
     if not exists(spark, path):
         publish_parquet(spark, df, path, unique=keys, partition_by=partition_by)
-        return spark.read.parquet(path).count()
+        return spark.read.schema(df.schema).parquet(path).count()
     existing = spark.read.parquet(path).select(*keys)
     fresh = df.join(existing, keys, "left_anti")
     staging = f"{path.rstrip('/')}.append-{uuid.uuid4().hex}"
@@ -105,7 +105,8 @@ def append_absent(spark: SparkSession, df: DataFrame, path: str, keys: list[str]
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
-    staged = spark.read.parquet(staging)
+    # read with the known schema: a write of no rows into partition folders leaves no data files
+    staged = spark.read.schema(fresh.schema).parquet(staging)
     n = staged.count()
     if n:
         writer = staged.write.mode("append")
