@@ -7,7 +7,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from vitrine.functions import png
 from vitrine.operators import catalog as cat
