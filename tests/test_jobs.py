@@ -168,3 +168,13 @@ def test_metric_log_rerun_logs_nothing_twice(spark, odd, tmp_path):
     first = sorted(runs.run_metrics_log(spark, odd, log_dir=log).collect())
     again = sorted(runs.run_metrics_log(spark, odd, log_dir=log).collect())
     assert first == again and len({(r.run_id, r.key) for r in first}) == len(first)
+
+
+def test_lookup_returns_catalog_text_and_label_of_requested_listings(spark, odd):
+    listed = tables.listings(spark, odd).select("row_key").distinct()
+    # requested keys: every listed key divisible by 5, plus a key that no listing has
+    wanted = listed.where("row_key % 5 = 0").selectExpr("row_key AS id").union(spark.range(-3, -2))
+    got = sorted(tuple(r) for r in catalog.listing_lookup(spark, odd, wanted).collect())
+    full = catalog.catalog_ingest(spark, odd).join(listed.withColumnRenamed("row_key", "id"), "id", "left_semi")
+    want = sorted(tuple(r) for r in full.where("id % 5 = 0").select("id", "text", "label").collect())
+    assert got == want
