@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import Words, small_batches
+from vitrine.llm.words import Words, shingles, small_batches
 from vitrine.operators.ranking import MAX_BUCKETS, bucketize, quantile_bucketizer
 from vitrine.sources.tables import read_table
 
@@ -28,26 +28,6 @@ PROBES = np.stack([np.random.default_rng(b).permutation(BINS) for b in range(BIN
 EMPTY = np.uint64(2**64 - 1)
 
 
-def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's runs of `length` words, and where each text starts; a shorter text is one run."""
-    runs, starts = words.sequences(length)
-    count, short = np.diff(starts), np.flatnonzero((np.diff(words.rows) > 0) & (np.diff(starts) == 0))
-    if not len(short):
-        return runs, starts
-    whole = np.zeros(len(count), np.uint64)
-    for size in range(1, length):
-        of = short[np.diff(words.rows)[short] == size]
-        found, at = words.sequences(size)
-        whole[of] = found[at[of]]
-    count[short] = 1
-    new = np.concatenate([[0], np.cumsum(count)])
-    out = np.empty(new[-1], np.uint64)
-    is_short = np.zeros(len(out), bool)
-    is_short[new[short]] = True
-    out[is_short], out[~is_short] = whole[short], runs
-    return out, new
-
-
 def sketches(texts: pa.Array) -> np.ndarray:
     """A row of `BINS` bytes for each text, and a last byte that is 0 if the text has no words."""
     hashes, starts = shingles(Words(texts), SHINGLE)

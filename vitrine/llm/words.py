@@ -103,6 +103,26 @@ class Words:
         return runs[np.arange(rows[-1]) + np.repeat(self.rows[:-1] - rows[:-1], counts)], rows
 
 
+def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's runs of `length` words, and where each text starts; a shorter text is one run."""
+    runs, starts = words.sequences(length)
+    count, short = np.diff(starts), np.flatnonzero((np.diff(words.rows) > 0) & (np.diff(starts) == 0))
+    if not len(short):
+        return runs, starts
+    whole = np.zeros(len(count), np.uint64)
+    for size in range(1, length):
+        of = short[np.diff(words.rows)[short] == size]
+        found, at = words.sequences(size)
+        whole[of] = found[at[of]]
+    count[short] = 1
+    new = np.concatenate([[0], np.cumsum(count)])
+    out = np.empty(new[-1], np.uint64)
+    is_short = np.zeros(len(out), bool)
+    is_short[new[short]] = True
+    out[is_short], out[~is_short] = whole[short], runs
+    return out, new
+
+
 _TABLES: list[np.ndarray] = []
 
 
