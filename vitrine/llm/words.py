@@ -88,19 +88,25 @@ class Words:
             at = to
         return out
 
-    def sequences(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """A hash for each run of `length` words within one text, and where each text's runs start.
-
-        Runs are numbered by their first word, without those that would leave the text.
-        """
-        counts = np.maximum(np.diff(self.rows) - length + 1, 0)
-        rows = np.concatenate([[0], np.cumsum(counts)])
+    def runs(self, length: int) -> np.ndarray:
+        """A hash for each run of `length` words, by its first word, even where it goes on into the next text."""
         runs, have = self.hashes, 1
         while have < length:
             step = min(have, length - have)
             runs = mix(runs[: len(runs) - step] * np.uint64(_BASE) + runs[step:], have) if len(runs) > step else runs[:0]
             have += step
-        return runs[np.arange(rows[-1]) + np.repeat(self.rows[:-1] - rows[:-1], counts)], rows
+        return runs
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """First words of all runs of `length` words within one text, and where each text's runs start."""
+        counts = np.maximum(np.diff(self.rows) - length + 1, 0)
+        rows = np.concatenate([[0], np.cumsum(counts)])
+        return np.arange(rows[-1]) + np.repeat(self.rows[:-1] - rows[:-1], counts), rows
+
+    def sequences(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each run of `length` words within one text, and where each text's runs start."""
+        at, rows = self.windows(length)
+        return self.runs(length)[at], rows
 
 
 def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
