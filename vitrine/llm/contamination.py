@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ class Index:
     """Test items by word, with weights as shares of what the item scores against its own text."""
 
     def __init__(self, ids: list[int], texts: list[str]):
-        words = Words(pa.array(texts, pa.large_string()), lower=True)
+        words = _words(pa.array(texts, pa.large_string()))
         self.ids, sizes = ids, np.diff(words.rows)
         item = np.repeat(np.arange(len(ids)), sizes)
         pairs, counts = np.unique(np.stack([words.hashes, item.astype(np.uint64)]), axis=1, return_counts=True)
@@ -58,7 +59,7 @@ class Index:
         # the answer is the item's last sentence, or its last words if that is shorter; short items are both at once
         ends = [min(max(t.rstrip(" \n.?!").rfind(c) for c in ".?!\n") + 1, len(t) - len("".join(re.split(r"(\s+)", t.rstrip())[-2 * ANSWER + 1 :]))) for t in texts]
         parts = [[t[:e] or t for t, e in zip(texts, ends, strict=True)], [t[e:] for t, e in zip(texts, ends, strict=True)]]
-        self.parts = [_triples(Words(pa.array(p, pa.large_string()), lower=True)) for p in parts]
+        self.parts = [_triples(_words(pa.array(p, pa.large_string()))) for p in parts]
 
     def search(self, words: np.ndarray, least: float) -> dict[int, float]:
         """Items whose score for a passage, given by the places of its distinct words in the index, is at least `least`."""
@@ -88,6 +89,11 @@ class Index:
         return found
 
 
+def _words(texts: pa.Array) -> Words:
+    """Words in lower case, letters with accents too, since copies may have been set in capitals."""
+    return Words(pc.utf8_lower(texts))
+
+
 def _triples(words: Words) -> list[np.ndarray]:
     """The distinct word triples of each text; all words of a shorter one as single words."""
     runs, rows = words.sequences(TRIPLE)
@@ -104,7 +110,7 @@ def search_texts(index: Index, texts: pa.Array, least: float, overlap: float) ->
 
     Passages have twice as many words as the longest item and start at every half, so one holds any copy whole.
     """
-    words = Words(texts, lower=True)
+    words = _words(texts)
     at = np.minimum(np.searchsorted(index.words, words.hashes), len(index.words) - 1)
     known = index.words[at] == words.hashes
     counts = np.maximum(-(-np.diff(words.rows) // index.longest) - 1, np.diff(words.rows) > 0)
