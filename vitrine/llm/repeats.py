@@ -3,7 +3,7 @@
 1. Anchors: of the five-word runs in a window, the one with the smallest hash stands for it. Equal windows have equal
    anchors, and neighbours mostly share theirs, so about one word in five is an anchor. An anchor that occurs in
    two documents marks suspect text, and its smallest document names the reference shard that the text belongs to.
-2. Reference shards: of the suspect text sent to a shard, the first occurrence of each window is kept, with its document.
+2. Reference shards: of the suspect text sent to a shard, windows of two documents are kept once, with the smaller one.
 3. Matching: each shard's text is made into a suffix automaton, handed to all groups of documents that were sent there, and
    their suspect text is read through it. Where the last words match at window length in a smaller document, the window goes.
 
@@ -161,32 +161,43 @@ class SuffixAutomaton:
         return out
 
 
-def first_occurrences(suspects: DataFrame, length: int) -> DataFrame:
-    """(shard, parts, doc_id, words): in each group, the text whose windows don't occur in a smaller document of the group."""
+def reference_text(suspects: DataFrame, length: int) -> DataFrame:
+    """(shard, parts, part, doc_id, words): for each group, all text of its shard whose windows occur in two documents.
+
+    `doc_id` is the smallest document of the text. In a shard of one group, neighbouring windows stay together. Those of a shard
+    of several groups are first told apart by their hash, since they may repeat in another group only.
+    """
 
     def choose(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id").combine_chunks()
-        lists = table["words"].combine_chunks()
+        lists, ids = table["words"].combine_chunks(), table["doc_id"].to_numpy()
         sizes, words = np.asarray(lists.value_lengths()), np.asarray(lists.flatten()).view(np.uint64)
-        hashes = words
-        for step in (1, 2, 4, length - 8):
-            hashes = mix(hashes[: len(hashes) - step] * np.uint64(31) + hashes[step:], step)
-        ends = np.cumsum(sizes)
         counts = sizes - length + 1
         text = np.repeat(np.arange(len(sizes)), counts)
         at = np.arange(counts.sum()) + (length - 1) * text
-        first = np.zeros(len(at), bool)
-        first[np.unique(hashes[at], return_index=True)[1]] = True
-        edge = np.flatnonzero(np.diff(np.concatenate([[False], first, [False]]).astype(np.int8)))
-        rows = []
-        for a, b in edge.reshape(-1, 2):
-            cuts = [a, *(a + 1 + np.flatnonzero(np.diff(text[a:b]))), b]
-            rows += [(text[x], words[at[x] : min(at[y - 1] + length, ends[text[x]])].view(np.int64)) for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
-        of = table.select(["shard", "parts", "doc_id"]).take(pa.array([r[0] for r in rows], pa.int64()))
-        return of.append_column("words", pa.array([r[1] for r in rows], pa.list_(pa.int64())))
+        hashes = words
+        for step in (1, 2, 4, length - 8):
+            hashes = mix(hashes[: len(hashes) - step] * np.uint64(31) + hashes[step:], step)
+        hashes = hashes[at]
+        head = np.unique(hashes, return_index=True)[1]
+        tail = len(hashes) - 1 - np.unique(hashes[::-1], return_index=True)[1]
+        if table["parts"][0].as_py() > 1:
+            begin, end, last = head, head, ids[text[tail]]
+        else:
+            head = np.sort(head[ids[text[head]] != ids[text[tail]]])
+            new = (np.diff(head, prepend=-2) > 1) | (np.diff(text[head], prepend=-1) > 0)
+            begin, end = head[new], head[np.append(new[1:], True)] if len(head) else head
+            last = ids[text[begin]]
+        runs = [words[a : b + length].view(np.int64) for a, b in zip(at[begin], at[end], strict=True)]
+        of = table.select(["shard", "parts", "doc_id"]).take(pa.array(text[begin]))
+        return of.append_column("last", pa.array(last)).append_column("window", pa.array(hashes[begin].view(np.int64))).append_column("words", pa.array(runs, pa.list_(pa.int64())))
 
     kind = suspects.schema["doc_id"].dataType.simpleString()
-    return suspects.groupBy("shard", "parts", "part").applyInArrow(choose, f"shard long, parts int, doc_id {kind}, words array<long>")
+    found = suspects.groupBy("shard", "parts", "part").applyInArrow(choose, f"shard long, parts int, doc_id {kind}, last {kind}, window long, words array<long>")
+    several = found.where("parts > 1").groupBy("shard", "parts", "window").agg(F.min("doc_id").alias("doc_id"), F.max("last").alias("last"), F.first("words").alias("words"))
+    everywhere = several.where("doc_id < last").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    columns = ["shard", "parts", "part", "doc_id", "words"]
+    return found.where("parts = 1").withColumn("part", F.lit(0)).select(columns).unionByName(everywhere.select(columns))
 
 
 def repeated_windows(suspects: DataFrame, length: int) -> DataFrame:
@@ -204,10 +215,8 @@ def repeated_windows(suspects: DataFrame, length: int) -> DataFrame:
         return pa.table({"doc_id": texts["doc_id"], "starts": pa.array(found, pa.list_(pa.int32()))})
 
     kind = suspects.schema["doc_id"].dataType.simpleString()
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    reference = first_occurrences(suspects, length).withColumn("part", every)
     keys = ["shard", "parts", "part"]
-    found = suspects.groupBy(*keys).cogroup(reference.groupBy(*keys)).applyInArrow(match, f"doc_id {kind}, starts array<int>")
+    found = suspects.groupBy(*keys).cogroup(reference_text(suspects, length).groupBy(*keys)).applyInArrow(match, f"doc_id {kind}, starts array<int>")
     return found.where(F.size("starts") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
