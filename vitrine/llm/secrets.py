@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 
 ASSIGNED = r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -81,7 +82,9 @@ def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
 def find_secrets(docs: DataFrame) -> DataFrame:
     """(doc_id, spans) of the documents with secrets; spans are (start, order, kind, end), sorted."""
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
-    return link_parts(find_parts(docs)).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", order.alias("order"), "kind", "end"))).alias("spans"))
+    # linking reads the few parts several times, and the texts only once
+    parts = materialize(docs.sparkSession, find_parts(docs), "secret-parts")
+    return link_parts(parts).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", order.alias("order"), "kind", "end"))).alias("spans"))
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
