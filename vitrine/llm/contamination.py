@@ -9,6 +9,7 @@ triples of both the item's question and its answer.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ TRIPLE = 3
 #: An answer has so many words at least.
 ANSWER = 8
 #: Share of an item's score that its rarest words, which are looked up first, make up at least.
-RARE = 0.8
+RARE = 0.9
 
 
 class Index:
@@ -45,6 +46,7 @@ class Index:
         idf = np.log1p((len(ids) - spread + 0.5) / (spread + 0.5))[word]
         weights = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[self.items] / max(sizes.mean(), 1)))
         self.weights = weights / np.bincount(self.items, weights, len(ids))[self.items]
+        self.postings = self.items.tolist(), self.weights.tolist()
         self.starts = np.concatenate([[0], np.cumsum(spread)])
         self.highest = np.maximum.reduceat(self.weights, self.starts[:-1]) if len(self.words) else self.weights
         self.longest = int(max(sizes, default=0))
@@ -64,7 +66,7 @@ class Index:
     def search(self, words: np.ndarray, least: float) -> dict[int, float]:
         """Items whose score for a passage, given by the places of its distinct words in the index, is at least `least`."""
         at, ends = self.starts[words].tolist(), self.starts[words + 1].tolist()
-        highest, items, weights, found = self.highest[words].tolist(), self.items, self.weights, {}
+        highest, (items, weights), found = self.highest[words].tolist(), self.postings, {}
         lists = list(range(len(at)))
         while lists:
             lists.sort(key=lambda i: items[at[i]])
@@ -72,19 +74,19 @@ class Index:
             for i in lists:
                 bound += highest[i]
                 if bound >= least:
-                    pivot = int(items[at[i]])
+                    pivot = items[at[i]]
                     break
             if pivot is None:
                 break
             stop = (pivot // BLOCK + 1) * BLOCK
-            spans = {i: (a := at[i] + int(np.searchsorted(items[at[i] : ends[i]], pivot)), a + int(np.searchsorted(items[a : ends[i]], stop))) for i in lists}
-            if sum(weights[a:b].max() for a, b in spans.values() if b > a) >= least:
-                score = sum(weights[a] for a, b in spans.values() if b > a and items[a] == pivot)
+            spans = [(a := bisect_left(items, pivot, at[i], ends[i]), bisect_left(items, stop, a, ends[i])) for i in lists]
+            if sum(max(weights[a:b]) for a, b in spans if b > a) >= least:
+                score = sum(weights[a] for a, b in spans if b > a and items[a] == pivot)
                 if score >= least:
-                    found[pivot] = float(score)
+                    found[pivot] = score
                 stop = pivot + 1
             for i in lists:
-                at[i] += int(np.searchsorted(items[at[i] : ends[i]], stop))
+                at[i] = bisect_left(items, stop, at[i], ends[i])
             lists = [i for i in lists if at[i] < ends[i]]
         return found
 
