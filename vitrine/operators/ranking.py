@@ -76,8 +76,10 @@ def quantile_bucketizer(df: DataFrame, column: str, n_buckets: int | None = None
     if n_buckets is None:
         n_buckets = bucket_count(df.count())
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = df.select(F.col(column).cast("double").alias(column)).approxQuantile(column, probs, min(rel_error, 0.5 / n_buckets))
-    return [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+    values = df.select(F.col(column).cast("double").alias(column))
+    cuts = values.approxQuantile(column, probs, min(rel_error, 0.5 / n_buckets)) if probs else []
+    # two ranges at least: without rows or with one bucket, any cut point will do
+    return [float("-inf")] + (sorted(set(cuts)) or [0.0]) + [float("inf")]
 
 
 def bucketize(df: DataFrame, column: str, splits: list[float], out: str) -> DataFrame:

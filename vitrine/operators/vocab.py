@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.text import TextStep, clean_pipeline, step_name, word_tokens
 from vitrine.operators.ranking import bucketize, dense_positions, quantile_bucketizer
-from vitrine.sources.files import child_dirs, committed
+from vitrine.sources.files import child_dirs, committed, delete_own, rename
 
 UNK = "<unk>"
 
@@ -135,12 +135,10 @@ def encode(texts: DataFrame, vocab: DataFrame, steps: Sequence[str | TextStep],
 
 
 def step_short_name(step: str | TextStep) -> str:
-    """``_`` plus the first letter of the first word and two of the second for two-word names,
-    otherwise ``_`` plus every word's first letter."""
-    parts = step_name(step).split("_")
-    if len(parts) == 2:
-        return f"_{parts[0][0]}{parts[1][:2]}"
-    return "_" + "".join(p[0] for p in parts if p)
+    """An underscore and the initials of the step's words; the second of exactly two words gives two letters."""
+    words = [w for w in step_name(step).split("_") if w]
+    sizes = [1, 2] if len(words) == 2 else [1] * len(words)
+    return "_" + "".join(w[:n] for w, n in zip(words, sizes, strict=True))
 
 
 def cache_key(text_column: str, steps: Sequence[str | TextStep]) -> str:
@@ -189,26 +187,22 @@ def cached_vocabulary(spark: SparkSession, store: str, text_column: str, steps:
 
 
 def write_vocab_json(vocab: DataFrame, path: str) -> None:
-    """Write ``vocab.json``: part files that, read in name order, form one JSON object token -> id.
+    """Write the file ``path``: one JSON object, token -> id in id order, with non-ASCII characters as they are.
 
-    Entries are written sorted by token id by many tasks; keys keep non-ASCII characters unescaped.
+    Any JSON reader opens it, so it is a single file, written by one task; a vocabulary has one short line a token.
     """
-    entry = F.regexp_extract(F.to_json(F.create_map(F.col("token"), F.col("token_id"))), r"^\{(.*)\}$", 1)
-    body = vocab.select(
-        F.col("token_id").cast("double").alias("k"),
-        F.when(F.col("token_id") == 0, entry).otherwise(F.concat(F.lit(","), entry)).alias("value"),
-    )
-    ends = vocab.agg(F.count(F.lit(1)).alias("n")).select(
-        F.explode(F.array(
-            F.struct(F.lit(-1.0).alias("k"), F.lit("{").alias("value")),
-            F.struct(F.col("n").cast("double").alias("k"), F.lit("}").alias("value")),
-        )).alias("e")
-    ).select("e.k", "e.value")
-    body.unionByName(ends).orderBy("k").select("value").write.text(path)
+    spark = vocab.sparkSession
+    entry = F.regexp_extract(F.to_json(F.create_map(F.col("token"), F.col("token_id"))), r"(?s)^\{(.*)\}$", 1)
+    rows = vocab.select("token_id", F.concat(F.when(F.col("token_id") > 0, ",").otherwise(""), entry).alias("value"))
+    ends = spark.createDataFrame([(-1, "{"), (2**62, "}")], "token_id long, value string")
+    staging = f"{path}.staging-{uuid.uuid4().hex}"
+    rows.unionByName(ends).repartition(1).sortWithinPartitions("token_id").select("value").write.text(staging)
+    part = spark.read.text(staging).inputFiles()[0]
+    rename(spark, part, path)
+    delete_own(spark, staging)
 
 
 def read_vocab_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``vocab.json`` written by ``write_vocab_json`` back to ``token, token_id`` rows."""
-    lines = spark.read.text(path).where(~F.col("value").isin("{", "}"))
-    obj = F.concat(F.lit("{"), F.regexp_replace(F.col("value"), r"^,", ""), F.lit("}"))
-    return lines.select(F.explode(F.from_json(obj, "map<string,bigint>")).alias("token", "token_id"))
+    """Read ``token, token_id`` rows from a file with one JSON object, on one line or many."""
+    whole = spark.read.text(path, wholetext=True)
+    return whole.select(F.explode(F.from_json("value", "map<string,bigint>")).alias("token", "token_id"))

@@ -65,9 +65,8 @@ def split_null_check(spark: SparkSession, root: str, seed: int = 42, strict: boo
         F.count_if(F.col("no_description")).alias("null_description"),
     ).select("split", F.col("rows").cast("long"), F.col("no_listing").cast("long"),
              F.col("null_description").cast("long"), (F.col("no_listing") == 0).alias("ok"))
-    if strict:
-        out = out.withColumn("ok", F.when(F.col("ok"), F.col("ok")).otherwise(
-            F.raise_error(F.concat(F.lit("split holds keys without a listing: "), F.col("split")))).cast("boolean"))
+    if strict and (bad := [r.split for r in out.where(~F.col("ok")).collect()]):
+        raise ValueError(f"splits hold keys without a listing: {sorted(bad)}")
     return out
 
 

@@ -54,7 +54,7 @@ def _check_files(spark: SparkSession, path: str) -> None:
     status = fs.getFileStatus(hpath)
     files = [s for s in fs.listStatus(hpath) if s.isFile() and not s.getPath().getName().startswith(("_", "."))] \
         if status.isDirectory() else [status]
-    if not files or all(f.getLen() == 0 for f in files):
+    if not files or any(f.getLen() == 0 for f in files):
         raise ValueError(f"empty CSV input: {path}")
 
 

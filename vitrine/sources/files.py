@@ -98,7 +98,7 @@ def append_absent(spark: SparkSession, df: DataFrame, path: str, keys: list[str]
     if not exists(spark, path):
         publish_parquet(spark, df, path, unique=keys, partition_by=partition_by)
         return spark.read.schema(df.schema).parquet(path).count()
-    existing = spark.read.parquet(path).select(*keys)
+    existing = spark.read.schema(df.schema).parquet(path).select(*keys)
     fresh = df.join(existing, keys, "left_anti")
     staging = f"{path.rstrip('/')}.append-{uuid.uuid4().hex}"
     writer = fresh.write.mode("errorifexists")

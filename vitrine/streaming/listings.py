@@ -26,7 +26,7 @@ def kept_rows_stream(listings: DataFrame) -> DataFrame:
     return cat.kept_listings(listings).drop("copies")
 
 
-def run_ingest(spark: SparkSession, source_glob: str, target: str, max_files_per_trigger: int = 1) -> None:
+def run_ingest(spark: SparkSession, source_glob: str, target: str, max_files_per_trigger: int = 1000) -> None:
     """Process every listing file matching ``source_glob`` now available, then stop.
 
     Progress lives in ``<target>/_checkpoint``; rerunning after a stop resumes from the last committed

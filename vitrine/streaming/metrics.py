@@ -38,7 +38,7 @@ def _latest_clean(spark: SparkSession, target: str) -> DataFrame:
     return newest.select("run_id", "key", "step", F.col("r.value").alias("value"), F.col("r.logged_at").alias("logged_at"))
 
 
-def run_monitor(spark: SparkSession, source_glob: str, target: str, max_files_per_trigger: int = 1) -> None:
+def run_monitor(spark: SparkSession, source_glob: str, target: str, max_files_per_trigger: int = 1000) -> None:
     """Process every metric-log file matching ``source_glob`` now available, then stop."""
     stream = (spark.readStream.schema(tables.RUN_METRICS).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_glob))
