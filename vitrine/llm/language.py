@@ -44,7 +44,8 @@ def learn_profiles(docs: DataFrame, size: int = 400, sample: int = 1000) -> Prof
     known = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.col("lang") != UNKNOWN))
     counts = known.groupBy("lang").count()
     share = F.least(F.lit(1.0), sample / F.col("count"))
-    chosen = known.join(counts.select("lang", share.alias("share")), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    # one small row a language, as in the profiles; joining by language otherwise would gather a language's texts in one task
+    chosen = known.join(F.broadcast(counts.select("lang", share.alias("share"))), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     grams = chosen.select("lang", "text").mapInArrow(_count_grams, "lang string, gram string, n long")
     totals = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
