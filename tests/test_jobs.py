@@ -146,9 +146,10 @@ def test_both_collations_give_the_same_batches(spark):
         "id long, split string, token_ids array<bigint>, pixels binary, label int")
     batched = batching.pad_batches(batching.assign_batches(rows, 8))
     a = batching.collate(batched, ["padded_ids", "pixels", "label"]).collect()
-    b = batching.collate_large(batched, ["padded_ids", "pixels", "label"]).collect()
-    norm = lambda rs: sorted((r.split, r.batch_id, [list(x) for x in r.padded_ids], [bytes(p) for p in r.pixels],
-                              list(r.label)) for r in rs)
+    photos = batched.select("split", "batch_id", "pos", "pixels")
+    b = batching.collate_with_photos(batched.drop("pixels"), photos, ["padded_ids", "label"]).collect()
+    norm = lambda rs: sorted((r.split, r.batch_id, [list(x) for x in r.padded_ids], b"".join([r.pixels] if isinstance(
+        r.pixels, (bytes, bytearray)) else r.pixels), list(r.label)) for r in rs)
     assert norm(a) == norm(b)
 
 

@@ -69,14 +69,15 @@ def _local_path(uri: str) -> str:
     return uri[len("file:"):] if uri.startswith("file:") else uri
 
 
-def materialize(spark: SparkSession, df, name: str, partition_by: list[str] | None = None):
+def materialize(spark: SparkSession, df, name: str, partition_by: list[str] | None = None,
+                options: dict[str, str] | None = None):
     """Write ``df`` as parquet into a fresh run folder and return the table read back.
 
     Used where a result is read by several later steps (it is computed once) and to cut long lineage:
     a lost executor then re-reads the stored files instead of recomputing the whole plan.
     """
     path = os.path.join(run_dir(spark, name), name)
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -26,6 +26,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` and its parents where they are missing."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty when it does not exist)."""
     fs, hpath = _fs_and_path(spark, path)
