@@ -137,6 +137,31 @@ def test_encoding_options_and_disjoint_sets(spark):
     assert val and not (val & test_ids)
 
 
+def test_token_counts_aggregate_by_hash_and_find_the_first_place(spark):
+    from vitrine.operators import vocab as vc
+
+    # made-up tokens for the test, with the largest and smallest keys
+    rows = spark.createDataFrame([(2**63 - 1, ["x", "y", "x"]), (-2**63, ["y", "z"]), (5, ["z", "z", "y"])], "id long, tokens array<string>")
+    counts = vc.token_counts(rows)
+    assert sorted(map(tuple, counts.collect())) == [("x", 2, 2**63 - 1, 0), ("y", 3, 2**63 - 1, 1), ("z", 3, 5, 0)]
+    assert "SortAggregate" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rare_tokens_looked_up_by_shuffle_get_the_same_ids(spark):
+    from vitrine.operators import vocab as vc
+
+    # made-up texts for the test: a frequent token, rare ones, unknown ones, an empty and a null text
+    texts = spark.createDataFrame([(i, "a " * 5 + f"b{i % 7} new{i}", i % 3 or None) for i in range(40)]
+                                  + [(98, "", 1), (99, None, None)], "id long, text string, label int")
+    vocab = vc.build_vocabulary(texts.where("id < 20").select("id", "text"), [])
+    for oov in ("drop", "unk"):
+        whole, split = (sorted(map(tuple, vc.encode(texts, vocab, [], oov=oov, frequent=n).collect()), key=lambda r: r[0])
+                        for n in (1_000_000, 3))
+        assert whole == split and len(whole) == 42
+        assert whole[-1] == (99, None, [], 0) and whole[-2] == (98, 1, [], 0)
+        assert whole[30][3] == 7 and len(whole[30][2]) == (6 if oov == "drop" else 7)
+
+
 def test_both_collations_give_the_same_batches(spark):
     from vitrine.operators import batching
 

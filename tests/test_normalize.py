@@ -1,4 +1,4 @@
-"""Word normalization: the in-row dictionary path and the joined path against a plain Python version."""
+"""Word normalization, with dictionaries broadcast and shuffled, against a plain Python version."""
 
 from __future__ import annotations
 
@@ -30,15 +30,21 @@ ROWS = [
 ]
 
 
-def test_both_paths_match_plain_python(spark):
+def test_broadcast_and_shuffled_dictionaries_match_plain_python(spark):
     df = spark.createDataFrame(ROWS, "id long, designation string, description string")
     stops = spark.createDataFrame([(w,) for w in STOPS], "word string")
     lemmas = spark.createDataFrame(list(LEMMAS.items()), "form string, lemma string")
     expected = {i: (plain(d), plain(e)) for i, d, e in ROWS}
-    for inline_rows in (20_000, 0):
-        out = normalize_columns(df, ["designation", "description"], stops, lemmas, inline_rows=inline_rows)
-        got = {r.id: (r.designation_norm, r.description_norm) for r in out.collect()}
-        assert got == expected
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    try:
+        for limit in (usual, "-1"):
+            spark.conf.set(setting, limit)
+            out = normalize_columns(df, ["designation", "description"], stops, lemmas)
+            got = {r.id: (r.designation_norm, r.description_norm) for r in out.collect()}
+            assert got == expected
+    finally:
+        spark.conf.set(setting, usual)
 
 
 def test_unicode_letters_keep_accents(spark):

@@ -1,9 +1,8 @@
 """Word normalization of listing columns: ASCII words, stop words out, lemmas in, at most N words.
 
-The stop-word list and the lemma table are fixed-size dictionaries. When they are small (checked by
-counting them), they are shipped with the plan and applied with array functions inside each row, so
-normalizing needs no shuffle at all. Larger dictionaries are joined instead: words are exploded with
-their position, joined, and regrouped per key in word order.
+Words are exploded with their position, joined to the stop-word list and the lemma table, and regrouped per
+key in word order. Spark broadcasts the dictionaries while they are small, so that a lookup takes the same time
+whatever their size, and splits frequent words' partitions once they are not.
 """
 
 from __future__ import annotations
@@ -13,13 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.entities import decode_entities, literal_map
+from vitrine.functions.entities import decode_entities
 from vitrine.functions.text import strip_markup
 
-# Dictionaries up to this many entries are applied inside rows; larger ones are joined.
-INLINE_DICTIONARY_ROWS = 20_000
-
-
 # What a word is made of: ASCII letters only (accented letters break words), or any Unicode letter.
 LETTERS = {"ascii": "[A-Za-z]+", "unicode": "\\p{L}+"}
 
@@ -30,21 +25,16 @@ def ascii_word_list(col: Column, letters: str = "ascii") -> Column:
     return F.transform(F.regexp_extract_all(plain, F.lit(LETTERS[letters]), 0), lambda w: F.lower(w))
 
 
-def _inline(df: DataFrame, columns: Sequence[str], stops: list[str], lemmas: dict[str, str],
-            max_words: int, suffix: str, letters: str) -> DataFrame:
-    stop_set = literal_map({w: "1" for w in stops})
-    lemma_map = literal_map(lemmas)
-    outs = []
-    for c in columns:
-        words = F.filter(ascii_word_list(F.col(c), letters), lambda w: F.element_at(stop_set, w).isNull())
-        words = F.slice(words, 1, max_words)
-        words = F.transform(words, lambda w: F.coalesce(F.element_at(lemma_map, w), w))
-        outs.append(F.array_join(words, " ").alias(f"{c}{suffix}"))
-    return df.select("*", *outs)
-
+def normalize_columns(df: DataFrame, columns: Sequence[str], stop_words: DataFrame, lemma_forms: DataFrame,
+                      max_words: int = 100, id_col: str = "id", suffix: str = "_norm",
+                      letters: str = "ascii") -> DataFrame:
+    """Add ``<column>_norm`` for each column: lemmatized, stop-word-free ASCII words joined by a space.
 
-def _joined(df: DataFrame, columns: Sequence[str], stop_words: DataFrame, lemma_forms: DataFrame,
-            max_words: int, id_col: str, suffix: str, letters: str) -> DataFrame:
+    Null becomes ``""``; markup is removed and references decoded; every character that is not an ASCII
+    letter breaks words; words are lower-cased; stop words are dropped (order and repeats of the rest
+    kept); known forms become their lemma; the first ``max_words`` words are kept. ``letters="unicode"``
+    keeps accented letters inside words.
+    """
     def tagged(k: int, c: str):
         return F.transform(ascii_word_list(F.col(c), letters), lambda w, i: F.struct(F.lit(k).alias("c"), i.alias("p"), w.alias("w")))
 
@@ -66,22 +56,3 @@ def _joined(df: DataFrame, columns: Sequence[str], stop_words: DataFrame, lemma_
     normalized = grouped.select(F.col("__id").alias(id_col), *outs)
     result = df.join(normalized, id_col, "left")
     return result.fillna("", [f"{c}{suffix}" for c in columns])
-
-
-def normalize_columns(df: DataFrame, columns: Sequence[str], stop_words: DataFrame, lemma_forms: DataFrame,
-                      max_words: int = 100, id_col: str = "id", suffix: str = "_norm",
-                      inline_rows: int = INLINE_DICTIONARY_ROWS, letters: str = "ascii") -> DataFrame:
-    """Add ``<column>_norm`` for each column: lemmatized, stop-word-free ASCII words joined by a space.
-
-    Null becomes ``""``; markup is removed and references decoded; every character that is not an ASCII
-    letter breaks words; words are lower-cased; stop words are dropped (order and repeats of the rest
-    kept); known forms become their lemma; the first ``max_words`` words are kept. ``letters="unicode"``
-    keeps accented letters inside words.
-    """
-    n_stop = stop_words.count()
-    n_lemma = lemma_forms.count()
-    if n_stop <= inline_rows and n_lemma <= inline_rows:
-        stops = [r["word"] for r in stop_words.select("word").collect()]
-        lemmas = {r["form"]: r["lemma"] for r in lemma_forms.select("form", "lemma").collect()}
-        return _inline(df, columns, stops, lemmas, max_words, suffix, letters)
-    return _joined(df, columns, stop_words, lemma_forms, max_words, id_col, suffix, letters)

@@ -28,6 +28,9 @@ UNK = "<unk>"
 # the table of bucket offsets stays small.
 RARE_FREQ = 8
 
+# More than the positions that an array of tokens can have.
+POSITIONS = 2**31
+
 
 def tokenize(texts: DataFrame, steps: Sequence[str | TextStep], text_col: str = "text") -> DataFrame:
     """Add ``tokens``: the cleaned text split into words and punctuation (``[]`` for empty text)."""
@@ -46,9 +49,13 @@ def token_counts(tokens: DataFrame) -> DataFrame:
     tokens left to right: the largest ``(id, -pos)``. One aggregation per token, partially applied in
     each task, so only one row per distinct token and task is shuffled.
     """
-    first = F.max(F.struct(F.col("id").alias("id"), (-F.col("pos")).alias("neg_pos")))
-    agg = occurrences(tokens).groupBy("token").agg(F.count(F.lit(1)).alias("freq"), first.alias("first"))
-    return agg.select("token", "freq", F.col("first.id").alias("first_id"), (-F.col("first.neg_pos")).alias("first_pos"))
+    span = F.lit(POSITIONS).cast("decimal(10,0)")
+    # one number that orders like (id, -pos): unlike a struct, it lets Spark aggregate by hashing instead of sorting
+    place = F.col("id").cast("decimal(20,0)") * span + (F.lit(POSITIONS - 1) - F.col("pos")).cast("decimal(10,0)")
+    agg = occurrences(tokens).groupBy("token").agg(F.count(F.lit(1)).alias("freq"), F.max(place).alias("first"))
+    back = F.pmod("first", span)
+    return agg.select("token", "freq", ((F.col("first") - back) / span).cast("bigint").alias("first_id"),
+                      (F.lit(POSITIONS - 1) - back).cast("int").alias("first_pos"))
 
 
 def rank_vocabulary(counts: DataFrame, id_splits: list[float], with_unk: bool = True) -> DataFrame:
@@ -89,49 +96,41 @@ def build_vocabulary(train_texts: DataFrame, steps: Sequence[str | TextStep], id
     return rank_vocabulary(counts, splits, with_unk=with_unk)
 
 
-def lookup_ids(occ: DataFrame, vocab: DataFrame, broadcast_rows: int = 2_000_000, salt: int = 16,
-               how: str = "inner") -> DataFrame:
-    """Join token occurrences (``id, pos, token``) to their ``token_id``; unknown tokens drop (or get a
-    null id with ``how="left"``).
+def lookup_ids(occ: DataFrame, vocab: DataFrame, frequent: int = 1_000_000) -> DataFrame:
+    """Add ``token_id`` to token occurrences (``token`` and any other columns); null for unknown tokens.
 
-    A vocabulary of at most ``broadcast_rows`` rows (counted first) is broadcast. A larger one is
-    joined by a salted shuffle: each occurrence gets a salt from its position and the vocabulary is
-    repeated once per salt, so the occurrences of a very frequent token spread over ``salt`` tasks.
+    Ids number tokens from the most frequent on, so the first ``frequent`` entries, which are broadcast, hold every token
+    that could overload a task. Only occurrences of the others are shuffled by token, if the vocabulary has others.
     """
     v = vocab.select("token", F.col("token_id").cast("long").alias("token_id"))
-    if v.count() <= broadcast_rows:
-        return occ.join(F.broadcast(v), "token", how)
-    salted = occ.withColumn("__salt", F.pmod(F.xxhash64("id", "pos"), F.lit(salt)))
-    rep = v.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)).cast("array<bigint>")))
-    return salted.join(rep, ["token", "__salt"], how).drop("__salt")
+    found = occ.join(F.broadcast(v.where(F.col("token_id") < frequent)), "token", "left")
+    rare = v.where(F.col("token_id") >= frequent)
+    if rare.isEmpty():
+        return found
+    others = found.where(F.col("token_id").isNull()).drop("token_id").join(rare, "token", "left")
+    return found.where(F.col("token_id").isNotNull()).unionByName(others)
 
 
 def encode(texts: DataFrame, vocab: DataFrame, steps: Sequence[str | TextStep], text_col: str = "text",
-           oov: str = "drop") -> DataFrame:
+           oov: str = "drop", frequent: int = 1_000_000) -> DataFrame:
     """Replace ``text_col`` with ``token_ids``: vocabulary ids of the cleaned tokens in text order.
 
     Unknown tokens are dropped (``oov="drop"``, so a text with none known keeps an empty array) or
-    become the id of ``<unk>`` (``oov="unk"``). Also adds ``n_tokens``
-    (tokens before the lookup). Texts are tokenized once; the occurrences are looked up and regrouped
-    per text, and put back in token order.
+    become the id of ``<unk>`` (``oov="unk"``). Also adds ``n_tokens`` (tokens before the lookup). Texts (one row per
+    ``id``) are tokenized, looked up and regrouped together with their other columns.
     """
     if oov not in ("drop", "unk"):
         raise ValueError("oov must be 'drop' or 'unk'")
-    occ = occurrences(tokenize(texts.select("id", text_col), steps, text_col))
-    found = lookup_ids(occ, vocab, how="left")
+    kept = [c for c in texts.columns if c != text_col]
+    occ = tokenize(texts, steps, text_col).select(*kept, F.posexplode_outer("tokens").alias("pos", "token"))
+    found = lookup_ids(occ, vocab, frequent)
     if oov == "unk":
         unk = vocab.where(F.col("token") == UNK).select(F.col("token_id").cast("long").alias("__unk"))
         found = found.join(F.broadcast(unk), how="left").withColumn(
-            "token_id", F.coalesce("token_id", "__unk")).drop("__unk")
-    per_text = found.groupBy("id").agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.array_sort(F.collect_list(F.when(F.col("token_id").isNotNull(), F.struct("pos", "token_id")))).alias("__hits"),
-    )
-    base = texts.drop(text_col)
-    out = base.join(per_text, "id", "left")
-    ids = F.coalesce(F.transform("__hits", lambda s: s["token_id"]), F.array().cast("array<bigint>"))
-    return out.withColumn("token_ids", ids.cast("array<bigint>")).withColumn(
-        "n_tokens", F.coalesce(F.col("__n"), F.lit(0)).cast("long")).drop("__hits", "__n")
+            "token_id", F.when(F.col("pos").isNotNull(), F.coalesce("token_id", "__unk")))
+    hits = F.array_sort(F.collect_list(F.when(F.col("token_id").isNotNull(), F.struct("pos", "token_id"))))
+    return found.groupBy(*kept).agg(
+        F.transform(hits, lambda s: s["token_id"]).alias("token_ids"), F.count("pos").alias("n_tokens"))
 
 
 def step_short_name(step: str | TextStep) -> str:
