@@ -9,7 +9,7 @@ collected in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.ranking import dense_positions
@@ -206,6 +206,34 @@ def skipped_rows(listings: DataFrame) -> DataFrame:
     return out.select("row_key", "delivered_at", "kept_delivered_at", (~same_listing()).alias("changed"))
 
 
+def skipped_keys(listings: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """``row_key, skipped``: how many listing rows of a key a load skips, for keys with any.
+
+    A key new to the catalog keeps one row; one among the ids ``existing`` keeps none. Only keys are read and shuffled.
+    """
+    rows = listings.groupBy("row_key").agg(F.count(F.lit(1)).alias("rows"))
+    taken = F.lit(1)
+    if existing is not None:
+        rows = rows.join(existing.select(F.col("id").alias("row_key"), F.lit(0).alias("free")), "row_key", "left")
+        taken = F.coalesce("free", F.lit(1))
+    return rows.select("row_key", (F.col("rows") - taken).alias("skipped")).where("skipped > 0")
+
+
+def versions(listings: DataFrame) -> DataFrame:
+    """Every version of each listing with the period in which it was current.
+
+    A row whose content equals that of the row before it starts no version. Equal rows are merged before the shuffle by
+    key, so a row sent very often costs no more than one sent once.
+    """
+    by_time = Window.partitionBy("row_key").orderBy(
+        "delivered_at", "designation", F.col("description").asc_nulls_first(), "productid", "imageid")
+    content = F.struct(*LISTING_FIELDS)
+    starts = listings.distinct().withColumn("before", F.lag(content).over(by_time)).where(~F.col("before").eqNullSafe(content))
+    return starts.select(
+        F.col("row_key").alias("id"), F.row_number().over(by_time).alias("version"), *LISTING_FIELDS,
+        F.col("delivered_at").alias("valid_from"), F.lead("delivered_at").over(by_time).alias("valid_to"))
+
+
 def delivery_audit(listings: DataFrame) -> DataFrame:
     """Per delivery week: rows, new keys, exact repeats and changed repeats of listing rows."""
     rows = with_kept(listings).select(

@@ -7,18 +7,40 @@ whatever their size, and splits frequent words' partitions once they are not.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.entities import decode_entities
-from vitrine.functions.text import strip_markup
+from vitrine.functions.text import clean_pipeline, strip_markup
 
 # What a word is made of: ASCII letters only (accented letters break words), or any Unicode letter.
 LETTERS = {"ascii": "[A-Za-z]+", "unicode": "\\p{L}+"}
 
 
+
+def clean_texts(texts: DataFrame, steps: Sequence[str | Callable[[str], str]], column: str = "text") -> DataFrame:
+    """Clean ``column`` by steps in order: names of built-in steps, and plain functions from one text to one text.
+
+    Plain functions run on Arrow batches, one text at a time. Null stays null; an error in a function fails the job.
+    """
+    def own_step(function: Callable[[str], str]):
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = [None if v is None else function(v) for v in batch.column(column).to_pylist()]
+                yield batch.set_column(batch.schema.get_field_index(column), column, pa.array(values, pa.string()))
+        return apply
+
+    for step in steps:
+        if isinstance(step, str):
+            texts = texts.withColumn(column, clean_pipeline(F.col(column), [step]))
+        else:
+            texts = texts.mapInArrow(own_step(step), texts.schema)
+    return texts
+
+
 def ascii_word_list(col: Column, letters: str = "ascii") -> Column:
     """Markup removed, references decoded, non-letters as breaks, lower-cased words."""
     plain = decode_entities(strip_markup(F.coalesce(col, F.lit(""))))

@@ -186,13 +186,15 @@ def cached_vocabulary(spark: SparkSession, store: str, text_column: str, steps:
 
 
 def write_vocab_json(vocab: DataFrame, path: str) -> None:
-    """Write the file ``path``: one JSON object, token -> id in id order, with non-ASCII characters as they are.
+    """Write the file ``path``: one indented JSON object, token -> id in id order, with non-ASCII characters as they are.
 
     Any JSON reader opens it, so it is a single file, written by one task; a vocabulary has one short line a token.
     """
     spark = vocab.sparkSession
     entry = F.regexp_extract(F.to_json(F.create_map(F.col("token"), F.col("token_id"))), r"(?s)^\{(.*)\}$", 1)
-    rows = vocab.select("token_id", F.concat(F.when(F.col("token_id") > 0, ",").otherwise(""), entry).alias("value"))
+    last = vocab.agg(F.max("token_id")).first()[0]
+    comma = F.when(F.col("token_id") < last, ",").otherwise("")
+    rows = vocab.select("token_id", F.concat(F.lit("    "), entry, comma).alias("value"))
     ends = spark.createDataFrame([(-1, "{"), (2**62, "}")], "token_id long, value string")
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     rows.unionByName(ends).repartition(1).sortWithinPartitions("token_id").select("value").write.text(staging)
@@ -202,6 +204,10 @@ def write_vocab_json(vocab: DataFrame, path: str) -> None:
 
 
 def read_vocab_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``token, token_id`` rows from a file with one JSON object, on one line or many."""
+    """Read ``token, token_id`` rows from a file with one JSON object, on one line or many; anything else fails."""
     whole = spark.read.text(path, wholetext=True)
-    return whole.select(F.explode(F.from_json("value", "map<string,bigint>")).alias("token", "token_id"))
+    if whole.isEmpty():
+        raise ValueError(f"{path} is empty")
+    entries = F.from_json("value", "map<string,bigint>", {"mode": "FAILFAST"})
+    checked = F.coalesce(entries, F.raise_error(F.lit("the vocabulary file holds no JSON object")))
+    return whole.select(F.explode(checked).alias("token", "token_id"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import catalog as cat
 from vitrine.session import run_dir
 from vitrine.sources import tables
-from vitrine.sources.files import append_absent, publish_parquet
+from vitrine.sources.files import append_absent, exists, publish_parquet
 
 PRODUCT_COLUMNS = ("id", "designation", "description", "text", "productid", "imageid", "prdtypecode", "image_name")
 
@@ -28,9 +29,9 @@ def load_catalog(spark: SparkSession, listings: DataFrame, labels: DataFrame, ta
 
     Existing product rows always win; only keys not yet present are appended. The mapping keeps the
     labels it has and numbers new codes after them; each mapping version is published all or
-    nothing, and readers take the newest. A rerun over the same deliveries adds nothing. Returns
-    counts of appended products, skipped listing rows (repeats of a key, listed row by row by
-    ``skipped_ids_report``) and new codes.
+    nothing, and readers take the newest. A rerun over the same deliveries adds nothing. The keys of
+    which listing rows were skipped are stored in a folder of this load below ``skipped_keys``. Returns that
+    folder's path and counts of appended products, skipped listing rows and new codes.
     """
     products_path = os.path.join(target, "products")
     mapping_root = os.path.join(target, "label_mapping")
@@ -50,9 +51,12 @@ def load_catalog(spark: SparkSession, listings: DataFrame, labels: DataFrame, ta
     rows = cat.products(listings, labels)
     if load is not None:
         rows = rows.withColumn("loaded_in", F.lit(load).cast("int"))
+    existing = spark.read.schema(rows.schema).parquet(products_path) if exists(spark, products_path) else None
+    skipped_path = os.path.join(target, "skipped_keys", uuid.uuid4().hex)
+    publish_parquet(spark, cat.skipped_keys(listings, existing), skipped_path)
+    skipped = spark.read.parquet(skipped_path).agg(F.coalesce(F.sum("skipped"), F.lit(0))).first()[0]
     appended = append_absent(spark, rows, products_path, ["id"])
-    sizes = listings.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("row_key").alias("keys")).first()
-    return {"appended": appended, "skipped_rows": sizes["rows"] - sizes["keys"], "new_codes": new_codes}
+    return {"appended": appended, "skipped_rows": skipped, "skipped_keys": skipped_path, "new_codes": new_codes}
 
 
 def latest_mapping_path(spark: SparkSession, mapping_root: str) -> str | None:
@@ -106,6 +110,11 @@ def skipped_ids_report(spark: SparkSession, root: str) -> DataFrame:
     return cat.skipped_rows(tables.listings(spark, root))
 
 
+def listing_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered version of each listing and when it was current, to rebuild the catalog of any date."""
+    return cat.versions(tables.listings(spark, root))
+
+
 def duplicate_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per weekly delivery: rows, new keys, exact repeats and changed repeats."""
     return cat.delivery_audit(tables.listings(spark, root))
@@ -218,6 +227,20 @@ SELECT r.row_key, r.delivered_at, k.delivered_at AS kept_delivered_at,
 FROM ranked r JOIN kept k ON r.row_key = k.row_key WHERE r.rn > 1
 """
 
+LISTING_HISTORY_SQL = """
+WITH ordered AS (
+    SELECT *, row_number() OVER w AS i, lag(designation) OVER w AS d, lag(description) OVER w AS e,
+           lag(productid) OVER w AS p, lag(imageid) OVER w AS m
+    FROM listings
+    WINDOW w AS (PARTITION BY row_key ORDER BY delivered_at, designation, description NULLS FIRST, productid, imageid)),
+     starts AS (
+    SELECT * FROM ordered WHERE i = 1 OR designation IS DISTINCT FROM d OR description IS DISTINCT FROM e
+           OR productid IS DISTINCT FROM p OR imageid IS DISTINCT FROM m)
+SELECT row_key AS id, CAST(row_number() OVER v AS INTEGER) AS version, designation, description, productid, imageid,
+       delivered_at AS valid_from, lead(delivered_at) OVER v AS valid_to
+FROM starts WINDOW v AS (PARTITION BY row_key ORDER BY i)
+"""
+
 DUPLICATE_DELIVERY_AUDIT_SQL = """
 WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY delivered_at, designation,

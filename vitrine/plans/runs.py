@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.scores import argmax, softmax
@@ -103,6 +103,29 @@ def early_stop(spark: SparkSession, root: str) -> DataFrame:
     return hist.early_stop(hist.clean_history(tables.run_metrics(spark, root)))
 
 
+def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per scoring run, the share of listings whose predicted code changed since the same model's previous run.
+
+    Runs of a model are numbered in time, so a listing's previous prediction is the row before it among its few rows of
+    that model: one shuffle instead of a join of the scores with themselves.
+    """
+    scored = tables.scored_listings(spark, root).distinct()
+    by_time = Window.partitionBy("model").orderBy("started_at", "scoring_id")
+    ran = tables.scoring_runs(spark, root).join(scored.select("scoring_id").distinct(), "scoring_id", "left_semi")
+    numbered = ran.select("scoring_id", "model", F.lag("scoring_id").over(by_time).alias("previous_id"),
+                          F.row_number().over(by_time).alias("number"))
+    codes = tables.shipped_code_map(spark, root).withColumnRenamed("prdtypecode", "code")
+    rows = scored.join(numbered, "scoring_id").join(codes, F.col("prediction").cast("string") == F.col("label_key"), "left")
+    of_listing = Window.partitionBy("model", "row_key").orderBy("number")
+    pairs = rows.select("scoring_id", (F.lag("number").over(of_listing) == F.col("number") - 1).alias("both"),
+                        (~F.lag("code").over(of_listing).eqNullSafe(F.col("code"))).alias("differs"))
+    counts = pairs.groupBy("scoring_id").agg(F.count_if("both").alias("compared"),
+                                             F.count_if(F.col("both") & F.col("differs")).alias("changed"))
+    share = F.when(F.col("compared") > 0, F.col("changed") / F.col("compared"))
+    return numbered.join(counts, "scoring_id").select(
+        "scoring_id", "model", "previous_id", "compared", "changed", share.alias("changed_share"))
+
+
 # SQL (DuckDB) stating what the run jobs return, over the input tables registered as views; the tests
 # compare the jobs with it.
 
@@ -264,3 +287,16 @@ SELECT v.run_id, last_step, best_val_loss, stop_step,
        CASE WHEN stop_step IS NOT NULL THEN 'stopped' ELSE 'running' END AS status
 FROM val v LEFT JOIN stops USING (run_id)
 """
+
+PREDICTION_DRIFT_SQL = """
+WITH runs AS (SELECT scoring_id, model, lag(scoring_id) OVER (PARTITION BY model ORDER BY started_at, scoring_id) AS previous_id
+              FROM scoring_runs WHERE scoring_id IN (SELECT scoring_id FROM scored_listings)),
+     codes AS (SELECT DISTINCT scoring_id, row_key, prdtypecode AS code FROM scored_listings
+               LEFT JOIN shipped_code_map ON label_key = CAST(prediction AS VARCHAR)),
+     pairs AS (SELECT r.scoring_id, a.code IS DISTINCT FROM b.code AS differs
+               FROM runs r JOIN codes a ON a.scoring_id = r.scoring_id
+                           JOIN codes b ON b.scoring_id = r.previous_id AND b.row_key = a.row_key)
+SELECT r.scoring_id, model, previous_id, count(p.scoring_id) AS compared, count(*) FILTER (WHERE differs) AS changed,
+       CASE WHEN count(p.scoring_id) > 0 THEN count(*) FILTER (WHERE differs) / count(p.scoring_id) END AS changed_share
+FROM runs r LEFT JOIN pairs p USING (scoring_id) GROUP BY ALL
+"""

@@ -8,9 +8,11 @@ aggregation for counting, a distributed rank for ids, and a skew-aware join for
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import unicodedata
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import ENCODE_STEPS, VOCAB_STEPS, clean_pipeline, remove_html, word_tokens
@@ -18,6 +20,7 @@ from vitrine.operators import batching
 from vitrine.operators import catalog as cat
 from vitrine.operators import splits as sp
 from vitrine.operators import vocab as vc
+from vitrine.operators.normalize import clean_texts
 from vitrine.operators.normalize import normalize_columns as normalize
 from vitrine.session import materialize, run_dir, store_dir
 from vitrine.sources import tables
@@ -25,8 +28,11 @@ from vitrine.sources import tables
 
 def split_catalog(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Every catalog key with its text, code, label and split: ``id, text, prdtypecode, label, split``."""
-    listings = tables.listings(spark, root)
-    labels = tables.listing_labels(spark, root)
+    return split_products(tables.listings(spark, root), tables.listing_labels(spark, root), seed)
+
+
+def split_products(listings: DataFrame, labels: DataFrame, seed: int = 42) -> DataFrame:
+    """``split_catalog`` of the given deliveries."""
     products = cat.products(listings, labels).select("id", "text", "prdtypecode")
     split = sp.ratio_split(products.select("id"), 0.8, 0.1, 0.1, seed=seed).select("id", "split")
     keyed = products.join(split, "id")
@@ -58,6 +64,17 @@ def clean_text(spark: SparkSession, root: str, steps=ENCODE_STEPS) -> DataFrame:
     return texts.select("id", clean_pipeline(F.col("text"), steps).alias("clean"))
 
 
+def fold_accents(text: str) -> str:
+    """Letters without their accents; ligatures such as œ stay."""
+    return "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn")
+
+
+def clean_text_own_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's catalog text without markup, accents, outer whitespace and capitals: built-in steps around a plain function."""
+    texts = cat.listing_text(tables.listings(spark, root))
+    return clean_texts(texts, ("remove_html", fold_accents, "remove_white_space", "to_lower")).withColumnRenamed("text", "clean")
+
+
 def strip_html(spark: SparkSession, root: str) -> DataFrame:
     """The plain text of each listing's description (markup dropped, references decoded)."""
     kept = cat.kept_listings(tables.listings(spark, root))
@@ -124,6 +141,37 @@ def oov_rate(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     )
 
 
+def vocabulary_growth(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Per weekly delivery: token occurrences, tokens never seen before, and occurrences that the training vocabulary lacks.
+
+    Occurrences are counted per token and week first, so later steps see a token at most once a week.
+    """
+    listings = tables.listings(spark, root)
+    week = cat.monday_of(cat.utc_date(F.col("delivered_at"))).alias("delivery_week")
+    texts = cat.kept_listings(listings).select(week, cat.catalog_text(F.col("designation"), F.col("description")).alias("text"))
+    counts = vc.tokenize(texts, ENCODE_STEPS).select("delivery_week", F.explode("tokens").alias("token")).groupBy(
+        "token", "delivery_week").agg(F.count(F.lit(1)).alias("n"))
+    known = train_vocabulary(spark, root, seed).select("token", F.lit(True).alias("known"))
+    first = F.min("delivery_week").over(Window.partitionBy("token"))
+    weekly = counts.withColumn("first", first).join(known, "token", "left").groupBy("delivery_week").agg(
+        F.sum("n").alias("tokens"), F.count_if(F.col("first") == F.col("delivery_week")).alias("new_tokens"),
+        F.sum(F.when(F.col("known").isNull(), F.col("n")).otherwise(0)).alias("unknown"))
+    out = listings.select(week).distinct().join(weekly, "delivery_week", "left").fillna(0)
+    return out.withColumn("unknown_share", F.when(F.col("tokens") > 0, F.col("unknown") / F.col("tokens")))
+
+
+def encode_deliveries(spark: SparkSession, root: str, vocab_path: str, since: dt.datetime) -> DataFrame:
+    """``id, token_ids, unknown`` of listings first delivered at or after ``since``, by the vocabulary saved in a ``vocab.json``.
+
+    A trained model needs the ids of its own vocabulary, so tokens that the file lacks are dropped and counted as unknown.
+    """
+    kept = cat.kept_listings(tables.listings(spark, root)).where(F.col("delivered_at") >= F.lit(since))
+    texts = kept.select(F.col("row_key").alias("id"), cat.catalog_text(F.col("designation"), F.col("description")).alias("text"))
+    vocab = materialize(spark, vc.read_vocab_json(spark, vocab_path), "saved_vocabulary")
+    return vc.encode(texts, vocab.where(F.col("token") != vc.UNK), ENCODE_STEPS).select(
+        "id", "token_ids", (F.col("n_tokens") - F.size("token_ids")).alias("unknown"))
+
+
 def sequence_length_stats(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Per split: rows, rows with no id, longest and mean id count, and rows over 512 ids."""
     ds = text_dataset(spark, root, seed)

@@ -61,6 +61,18 @@ PREDICTIONS = T.StructType([
     T.StructField("scores", T.ArrayType(T.DoubleType())),
 ])
 
+SCORING_RUNS = T.StructType([
+    T.StructField("scoring_id", T.StringType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+])
+
+SCORED_LISTINGS = T.StructType([
+    T.StructField("scoring_id", T.StringType()),
+    T.StructField("row_key", T.LongType()),
+    T.StructField("prediction", T.IntegerType()),
+])
+
 LEMMA_FORMS = T.StructType([T.StructField("form", T.StringType()), T.StructField("lemma", T.StringType())])
 
 STOP_WORDS = T.StructType([T.StructField("word", T.StringType())])
@@ -73,6 +85,8 @@ SCHEMAS = {
     "run_metrics": RUN_METRICS,
     "run_params": RUN_PARAMS,
     "predictions": PREDICTIONS,
+    "scoring_runs": SCORING_RUNS,
+    "scored_listings": SCORED_LISTINGS,
     "lemma_forms": LEMMA_FORMS,
     "stop_words": STOP_WORDS,
 }
@@ -118,6 +132,14 @@ def predictions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "predictions")
 
 
+def scoring_runs(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "scoring_runs")
+
+
+def scored_listings(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "scored_listings")
+
+
 def lemma_forms(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "lemma_forms")
 
