@@ -44,7 +44,7 @@ def subword_classifier_train_eval(spark: SparkSession, root: str, seed: int = 42
     folder = run_dir(spark, "subword_classifier")
     ds = materialize(spark, subword_dataset(spark, root, seed, model_path), "subword_dataset", partition_by=["split"])
     ids = ds.withColumn("token_ids", F.slice("input_ids", 2, F.col("length") - 2).cast("array<bigint>"))
-    model = md.subword_classifier().fit(labelled(ids, "train"))
+    model = md.fit_labels(md.subword_classifier(), labelled(ids, "train"))
     model.write().save(os.path.join(folder, "model"))
     report = materialize(spark, md.test_report(md.scored(model, labelled(ids, "test"))
                                                .withColumn("label", F.col("label").cast("int"))), "subword_report")
