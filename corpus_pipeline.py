@@ -7,11 +7,10 @@ stored and read again as the next stage's documents, so a stage can be run again
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine.llm.contamination import without_contamination
 from vitrine.llm.language import keep_identified, learn_profiles
-from vitrine.llm.mixing import mix, word_count
+from vitrine.llm.mixing import mix_texts
 from vitrine.llm.near_duplicates import without_near_duplicates
 from vitrine.llm.secrets import without_secrets
 from vitrine.session import materialize
@@ -39,8 +38,8 @@ def drop_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Say how many words of each document the mix takes: (doc_id, source, size, source_size, target, taken), without documents that it leaves out."""
-    return mix(docs, word_count(F.col("text"))).where("taken > 0")
+    """Mix the sources to their weights: the texts of every pass, cut where a source's budget ends."""
+    return mix_texts(docs)
 
 
 STAGES = [

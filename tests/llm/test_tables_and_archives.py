@@ -1,7 +1,7 @@
 """Mixing, fingerprints, secrets, archives and decontamination on small made-up tables."""
 
 import hashlib
-
+from collections import Counter
 
 from vitrine.llm import contamination, fingerprints, mixing, secrets, warc
 from vitrine.session import shared_dir
@@ -20,6 +20,28 @@ def test_mix_meets_targets(spark, docs, odd_rows, words):
     assert mixing.mix(docs([]), mixing.word_count(mixing.F.col("text"))).count() == 0
 
 
+def test_mix_gives_out_the_texts_it_counts(spark, docs, odd_rows, words):
+    sources = {"a": 10, "b": 200, "c": 50, None: 30}
+    rows = [(100 * k + i, f" {words(20, i)}\n", "en", name, None) for k, (name, n) in enumerate(sources.items()) for i in range(n)]
+    # equal rows, and rows that only share their id or have none, are documents of their own
+    rows += [(7000, words(9, 1), "en", "same", None)] * 40 + [(7001, words(9, i), "en", "id", None) for i in range(40)] + [(None, words(9, i), "en", "none", None) for i in range(40)]
+    rows += [(8000 + i, text, "en", "odd", None) for i, text in odd_rows[:5]]
+    table = spark.createDataFrame(rows, docs([]).schema)
+    counted, given = Counter(), Counter()
+    for r in mixing.mix(table, mixing.word_count(mixing.F.col("text"))).collect():
+        counted[r.source, r.doc_id] += r.taken
+    mixed = mixing.mix_texts(table)
+    assert mixed.columns == [*table.columns, "epoch"]
+    texts, cut = {(r[3], r[0], r[1]) for r in rows}, Counter()
+    for r in mixed.collect():
+        given[r.source, r.doc_id] += len(r.text.split())
+        if (r.source, r.doc_id, r.text) not in texts:
+            cut[r.source] += 1
+            assert any(t.startswith(r.text) for s, i, t in texts if t and (s, i) == (r.source, r.doc_id))
+    assert given == +counted and cut and max(cut.values()) == 1
+    assert mixing.mix_texts(docs([])).count() == 0
+
+
 def test_fingerprints_of_edited_copies(docs, odd_rows, words):
     rows = [(i, words(300, i)) for i in range(30)] + [(100 + i, t) for i, t in odd_rows]
     found = {r.doc_id: r for r in fingerprints.compare_with_edits(docs(rows)).collect()}

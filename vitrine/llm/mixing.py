@@ -44,25 +44,73 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = WEIGHTS, epo
     in the last, partial pass what the budget still allows when its turn comes. The taken words of a source add up to its
     target, rounded. Repeated rows are documents of their own; those without words take nothing.
     """
+    taken = F.col("whole") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest")))
+    return _placed(docs, size, F.lit(0), weights, epochs, seed).select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def mix_texts(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, epochs: int = 3, seed: int = 17) -> DataFrame:
+    """The mixed corpus: each row of `docs` once for every pass that takes it, with all its columns and `epoch`, the pass from 1.
+
+    The passes take of each document the words that `mix` counts. Where a source's budget ends within a document, `text` is cut
+    after the last word taken; the other columns still describe the whole document.
+    """
     spark = docs.sparkSession
-    rows = materialize(spark, docs.select("doc_id", "source", size.cast("long").alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("key")), "sizes")
+    words, digest = word_count(F.col("text")), F.xxhash64("text")
+    placed = _placed(docs, words, digest, weights, epochs, seed)
+    # one row a source: its whole passes, and the first document that the partial pass doesn't take whole
+    first = F.min(F.when(F.col("rest") < F.col("size"), F.struct(F.struct("key", "doc_id", "size", "digest").alias("place"), "copy", "rest")))
+    ends = F.broadcast(materialize(spark, placed.groupBy("name").agg(F.max("whole").alias("whole"), first.alias("end")), "ends"))
+    place = F.struct(_key(seed).alias("key"), "doc_id", words.alias("size"), digest.alias("digest"))
+    rows = docs.select(F.struct(*(F.col(f"`{c.replace('`', '``')}`") for c in docs.columns)).alias("doc"), _name().alias("name"), place.alias("place"))
+    rows = rows.where("place.size > 0").join(ends, "name")
+    whole = rows.where("place != end.place").withColumn("last", F.col("whole") + (F.col("place") < F.col("end.place")).cast("int")).withColumn("cut", F.lit(None).cast("int"))
+    # equal rows share a place, so they are counted off
+    copy = F.row_number().over(Window.partitionBy("name", "place").orderBy("name")) - 1
+    at_end = rows.where("place = end.place").withColumn("copy", copy)
+    is_cut = (F.col("copy") == F.col("end.copy")) & (F.col("end.rest") > 0)
+    at_end = at_end.withColumn("last", F.col("whole") + ((F.col("copy") < F.col("end.copy")) | is_cut).cast("int")).withColumn("cut", F.when(is_cut, F.col("end.rest")).cast("int"))
+    passes = whole.unionByName(at_end.drop("copy")).where("last > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("last").cast("int"))))
+    text = F.when(F.col("cut").isNotNull() & (F.col("epoch") == F.col("last")), first_words(F.col("doc.text"), F.col("cut"))).otherwise(F.col("doc.text"))
+    return passes.select(*(text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns if c != "epoch"), "epoch")
+
+
+def _key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id")
+
+
+def _name() -> Column:
+    """The source's name, which may be null, as a join key, which may not."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+
+
+def _placed(docs: DataFrame, size: Column, digest: Column, weights: tuple[float, ...], epochs: int, seed: int) -> DataFrame:
+    """Every row of `docs` with its place in its source, the `whole` passes over the source, and the words that the partial pass has left (`rest`) when its turn comes.
+
+    Rows are ordered by key, doc_id, size and digest; `copy` counts the rows before it that are equal in all of them.
+    """
+    rows = materialize(docs.sparkSession, docs.select("doc_id", "source", size.cast("long").alias("size"), _key(seed).alias("key"), digest.alias("digest")), "sizes")
     cells = 1
     while cells * PER_CELL < rows.count():
         cells *= 2
-    # the key's highest bits: cells follow each other as keys do; the source's name may be null, which a join key may not
-    rows = rows.withColumn("cell", F.floor(F.col("key") / (2.0**64 / cells)).cast("int")).withColumn("name", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+    # the key's highest bits: cells follow each other as keys do
+    rows = rows.withColumn("cell", F.floor(F.col("key") / (2.0**64 / cells)).cast("int")).withColumn("name", _name())
     sums = rows.groupBy("name", "source", "cell").agg(F.sum("size").alias("words"))
     targets = source_targets(sums.groupBy("source").agg(F.sum("words").alias("source_size")), weights, epochs)
     earlier = Window.partitionBy("name").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.withColumn("start", F.coalesce(F.sum("words").over(earlier), F.lit(0))).alias("s")
     starts = starts.join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select("name", "cell", "start", "source_size", "target")
-    within = Window.partitionBy("name", "cell").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.join(starts, ["name", "cell"]).withColumn("before", F.col("start") + F.coalesce(F.sum("size").over(within), F.lit(0)))
+    order = Window.partitionBy("name", "cell").orderBy("key", "doc_id", "size", "digest")
+    before = F.col("start") + F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = rows.join(starts, ["name", "cell"]).withColumn("before", before).withColumn("copy", F.row_number().over(order) - F.rank().over(order))
     budget = F.round("target").cast("long")
     whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
-    rest = budget - whole * F.col("source_size") - F.col("before")
-    taken = whole * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.withColumn("whole", whole).withColumn("rest", budget - F.col("whole") * F.col("source_size") - F.col("before"))
+
+
+def first_words(text: Column, count: Column) -> Column:
+    """A text up to the end of its word number `count`, which must exist."""
+    after = F.element_at(F.split(text, WORD, count + 1), -1)
+    return F.substring(text, F.lit(1), F.length(text) - F.length(after))
 
 
 def word_count(text: Column) -> Column:
