@@ -20,6 +20,17 @@ def test_language_of_unseen_texts(spark, docs, odd_rows, words):
     assert language.identify(docs(odd_rows), language.learn_profiles(table.limit(0))).where("lang_pred = 'und'").count() == len(odd_rows)
 
 
+def test_languages_with_many_letters_in_one_batch(spark, docs, words):
+    # made-up texts of 1,500 Chinese characters and of 600 Korean syllables, which come after them
+    chinese, korean = ("".join(map(chr, range(at, at + n))) for at, n in ((0x4E00, 1500), (0xAC00, 600)))
+    rows = [(i, words(400, i, chinese if i % 2 else korean), "zh" if i % 2 else "ko", None, None) for i in range(60)]
+    table = spark.createDataFrame(rows, docs([]).schema)
+    profiles = language.learn_profiles(table.coalesce(1))
+    assert profiles.languages == ["ko", "zh"] and [(profiles.ranks[:, j] < profiles.size).sum() for j in (0, 1)] == [profiles.size] * 2
+    assert all(r.lang_pred == ("zh" if r.doc_id % 2 else "ko") for r in language.identify(table, profiles).collect())
+    assert language.keep_identified(table, profiles).count() == len(rows)
+
+
 def test_quality_learns_from_labels(spark, docs, odd_rows, words):
     rows = [(i, words(80, i) if i % 2 else "same " * 80) for i in range(200)]
     labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, quality int")

@@ -20,8 +20,8 @@ from vitrine.llm.words import small_batches
 from vitrine.sources.tables import read_table
 
 UNKNOWN = "und"
-#: Symbols have ten bits: 0 pads, 1 is white space, 2 any letter outside the alphabet, then the alphabet.
-BITS, LETTERS = 10, 1021
+#: Symbols have 21 bits, so three fit into 64: 0 pads, 1 is white space, 2 any letter that no profile has, others are code points.
+BITS = 21
 
 
 @dataclass
@@ -52,9 +52,9 @@ def learn_profiles(docs: DataFrame, size: int = 400, sample: int = 1000) -> Prof
     top = totals.withColumn("rank", rank - 1).where(F.col("rank") < size).collect()
 
     languages = sorted({r.lang for r in top})
-    letters = np.array(sorted({ord(c) for r in top for c in r.gram if c != " "})[:LETTERS], np.uint32)
-    coded = {g: _code(g, letters) for g in {r.gram for r in top}}
-    codes = np.array(sorted(set(coded.values())), np.int32)
+    letters = np.array(sorted({ord(c) for r in top for c in r.gram if c != " "}), np.uint32)
+    coded = {g: _code(g) for g in {r.gram for r in top}}
+    codes = np.array(sorted(coded.values()), np.int64)
     ranks = np.full((len(codes) + 1, len(languages)), size, np.int32)
     for r in sorted(top, key=lambda r: -r["rank"]):
         ranks[np.searchsorted(codes, coded[r.gram]), languages.index(r.lang)] = r["rank"]
@@ -107,21 +107,24 @@ def _is_letter() -> np.ndarray:
     return _ALPHA[0]
 
 
-def _grams_by_text(texts: list[str | None], letters: np.ndarray) -> Iterator[np.ndarray]:
-    """For each text, the codes of all its n-grams; empty without letters."""
+def _grams_by_text(texts: list[str | None], letters: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """For each text, the codes of all its n-grams; empty without letters. Letters outside `letters`, if given, count as one."""
     lowered = [f" {t.lower()} " if t else " " for t in texts]
     ends = np.cumsum([len(t) for t in lowered])
     points = np.frombuffer("".join(lowered).encode("utf-32-le", "replace"), np.uint32)
-    table = np.where(_is_letter(), 2, 1).astype(np.int32)
-    table[letters] = np.arange(len(letters)) + 3
-    symbols = table[points]
+    if letters is None:
+        symbols = np.where(_is_letter()[points], points, 1).astype(np.int32)
+    else:
+        table = np.where(_is_letter(), 2, 1).astype(np.int32)
+        table[letters] = letters
+        symbols = table[points]
     text = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
     keep = np.ones(len(symbols), bool)
     keep[1:] = (symbols[1:] > 1) | (symbols[:-1] > 1) | (text[1:] != text[:-1])
     cuts = np.searchsorted(text[keep], np.arange(len(texts) + 1))
     symbols = symbols[keep]
     for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-        yield _codes(symbols[start:end])
+        yield _codes(symbols[start:end].astype(np.int64))
 
 
 def _codes(s: np.ndarray) -> np.ndarray:
@@ -132,11 +135,10 @@ def _codes(s: np.ndarray) -> np.ndarray:
     return np.concatenate([s[s > 1], pairs, triples])
 
 
-def _code(gram: str, letters: np.ndarray) -> int:
+def _code(gram: str) -> int:
     code = 0
     for c in gram:
-        at = int(np.searchsorted(letters, ord(c)))
-        code = code << BITS | (1 if c == " " else at + 3 if at < len(letters) and letters[at] == ord(c) else 2)
+        code = code << BITS | (1 if c == " " else ord(c))
     return code
 
 
@@ -144,24 +146,20 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, gram, n) of a batch of labelled texts."""
     for batch in small_batches(batches):
         totals: dict[str, dict[str, int]] = {}
-        texts = batch.column("text").to_pylist()
-        letters = np.array(sorted({ord(c) for t in texts for c in set(t.lower()) if c.isalpha()})[:LETTERS], np.uint32)
-        for lang, grams in zip(batch.column("lang").to_pylist(), _grams_by_text(texts, letters), strict=True):
+        for lang, grams in zip(batch.column("lang").to_pylist(), _grams_by_text(batch.column("text").to_pylist()), strict=True):
             of = totals.setdefault(lang, {})
             for code, n in zip(*(x.tolist() for x in np.unique(grams, return_counts=True)), strict=True):
                 of[code] = of.get(code, 0) + n
-        rows = [(lang, _spell(code, letters), n) for lang, of in totals.items() for code, n in of.items()]
-        yield pa.RecordBatch.from_pylist([{"lang": a, "gram": g, "n": n} for a, g, n in rows if g], pa.schema([("lang", pa.string()), ("gram", pa.string()), ("n", pa.int64())]))
+        rows = [(lang, _spell(code), n) for lang, of in totals.items() for code, n in of.items()]
+        yield pa.RecordBatch.from_pylist([{"lang": a, "gram": g, "n": n} for a, g, n in rows], pa.schema([("lang", pa.string()), ("gram", pa.string()), ("n", pa.int64())]))
 
 
-def _spell(code: int, letters: np.ndarray) -> str:
-    """The n-gram of a code; empty if it has a letter outside the alphabet."""
+def _spell(code: int) -> str:
+    """The n-gram of a code."""
     out = ""
     while code:
         symbol, code = code & (1 << BITS) - 1, code >> BITS
-        if symbol == 2:
-            return ""
-        out = (" " if symbol == 1 else chr(letters[symbol - 3])) + out
+        out = (" " if symbol == 1 else chr(symbol)) + out
     return out
 
 
