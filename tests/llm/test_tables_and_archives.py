@@ -84,6 +84,18 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(pages.limit(0), folder + "-none"), folder).count() == 0
 
 
+def test_archives_of_pages_crawled_again(spark, tmp_path):
+    a, b, c = (letter * 200 for letter in "abc")
+    rows = [(1, None, a), (2, None, b), (3, None, a), (3, None, b), (3, None, c), (3, None, c), (4, None, c)]
+    folder = f"{shared_dir(spark)}/{tmp_path.name}".replace("file:/", "file:///", 1)
+    manifest = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    found = [(r.page, r.payload_digest, r.refers_to, r.payload and bytes(r.payload).decode()) for r in warc.read_archives(manifest, folder).collect()]
+    digest = {text: hashlib.sha256(text.encode()).hexdigest() for text in (a, b, c)}
+    kept = [("1", a), ("2", b), ("3", c), ("3", c)]
+    revisits = [("3", a, "1"), ("3", b, "2"), ("4", c, "3")]
+    assert Counter(found) == Counter([(page, digest[t], None, t) for page, t in kept] + [(page, digest[t], first, None) for page, t, first in revisits])
+
+
 def test_benchmark_items_are_found_whole(spark, docs, odd_rows, words):
     items = [(i, f"{words(25, 500 + i)}. {words(12, 700 + i)}.") for i in range(20)] + [(50, None), (51, "")]
     rows = [(i, words(400, i)) for i in range(20)]

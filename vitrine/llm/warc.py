@@ -27,10 +27,13 @@ MANIFEST = "file string, records long, bytes long, first_page string, last_page
 
 
 def first_copies(pages: DataFrame, least: int = 100) -> DataFrame:
-    """(page_id, refers_to) of the pages whose payload of at least `least` bytes is also that of a page with a smaller id."""
-    long = pages.select("page_id", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("size")).where(F.col("size") >= least)
+    """(page_id, digest, refers_to) of the payloads of at least `least` bytes that a page with a smaller id has too.
+
+    A page may have several payloads, so a copy is named by both its page and its digest.
+    """
+    long = pages.select("page_id", "digest", F.octet_length("payload").alias("size")).where(F.col("size") >= least)
     firsts = long.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return long.join(firsts.select("digest", "refers_to"), "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return long.join(firsts.select("digest", "refers_to"), "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def with_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
@@ -50,13 +53,13 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 16 << 20, f
     """Write one record per row of `pages` (page_id, url, html) below `folder`, a new folder on shared storage; return the manifest.
 
     Of equal payloads of at least 100 bytes, the one with the smallest page_id is a response and the others revisit
-    it. Null html is an empty payload, a null url becomes `urn:page:<page_id>`. Repeated rows give records of their own.
+    it; that response is the record of the page named by `refers_to` with the same digest. Null html is an empty payload, a null url becomes `urn:page:<page_id>`. Repeated rows give records of their own.
     """
     spark = pages.sparkSession
-    payload = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    payload = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn("digest", F.sha2("payload", 256))
     copies = materialize(spark, first_copies(payload), "revisits")
-    sharded = with_shards(payload.join(copies, "page_id", "left"), shard_bytes)
-    ordered = sharded.select("shard", "page_id", "url", "refers_to", F.sha2("payload", 256).alias("digest"), "payload")
+    sharded = with_shards(payload.join(copies, ["page_id", "digest"], "left"), shard_bytes)
+    ordered = sharded.select("shard", "page_id", "url", "refers_to", "digest", "payload")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, out = [], None
