@@ -31,6 +31,11 @@ def test_languages_with_many_letters_in_one_batch(spark, docs, words):
     assert language.keep_identified(table, profiles).count() == len(rows)
 
 
+def test_texts_stay_if_no_language_is_known(docs, words):
+    table = docs([(1, words(60, 1)), (2, "12 34"), (3, None), (4, "é")], lang=None)
+    assert sorted(r.doc_id for r in language.keep_identified(table, language.learn_profiles(table)).collect()) == [1, 4]
+
+
 def test_quality_learns_from_labels(spark, docs, odd_rows, words):
     rows = [(i, words(80, i) if i % 2 else "same " * 80) for i in range(200)]
     labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, quality int")

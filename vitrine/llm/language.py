@@ -167,12 +167,17 @@ def keep_identified(docs: DataFrame, profiles: Profiles, farthest: float = 0.97)
     """The rows of `docs` in some learned language: neither `und` nor farther than `farthest` from all profiles.
 
     All columns stay as they are. A row goes if its text has no letter or next to none of its n-grams are known.
+    If no language was learned, there is nothing to tell texts apart by, and all with letters stay.
     """
     kinds = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = [_nearest(grams, profiles) for grams in _grams_by_text(batch.column("text").to_pylist(), profiles.letters)]
+            texts = _grams_by_text(batch.column("text").to_pylist(), profiles.letters)
+            if not profiles.languages:
+                yield batch.filter(pa.array([len(grams) > 0 for grams in texts], pa.bool_()))
+                continue
+            found = [_nearest(grams, profiles) for grams in texts]
             yield batch.filter(pa.array([name != UNKNOWN and distance <= farthest for name, _, distance in found], pa.bool_()))
 
     return docs.mapInArrow(keep, kinds)
