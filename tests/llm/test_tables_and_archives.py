@@ -69,6 +69,13 @@ def test_strong_secrets_and_linked_parts(spark, docs):
     assert secrets.find_secrets(docs([])).count() == 0
 
 
+def test_secrets_of_rows_without_an_id(docs):
+    table = docs([(None, f"{KEY} then {BARE}"), (None, "nothing here"), (None, HEX), (1, "nothing here"), (None, None)])
+    found = sorted((r.n_access, r.n_hex, r.spans) for r in secrets.report_secrets(table).collect() if r.doc_id is None)
+    assert found == [(0, 0, ""), (0, 0, ""), (0, 1, "hex:0:32"), (1, 0, "access:0:20,key:26:66")]
+    assert sorted(str(r.text) for r in secrets.without_secrets(table).collect()) == ["None", "nothing here", "nothing here"]
+
+
 def test_archives_round_trip(spark, tmp_path):
     body = "<p>é</p>" * 50
     rows = [(1, "http://a/ b", body), (2, None, body), (3, "http://c", "short"), (4, "http://d", "short"), (5, "http://e", None), (6, "http://f", "x\r\n\r\ny" * 99)]
@@ -104,3 +111,5 @@ def test_benchmark_items_are_found_whole(spark, docs, odd_rows, words):
     assert {(r.doc_id, r.item_id) for r in contamination.find_contamination(table, tests).collect()} == {(100, 3), (101, 4)}
     assert contamination.without_contamination(table, tests).columns == table.columns
     assert contamination.find_contamination(table, tests.limit(0)).count() == 0
+    kept = contamination.without_contamination(docs([(None, items[4][1]), (None, rows[0][1]), (None, None), (1, items[5][1]), (1, rows[1][1])]), tests)
+    assert sorted((str(r.doc_id), r.text or "") for r in kept.collect()) == sorted([("None", rows[0][1]), ("None", ""), ("1", rows[1][1])])

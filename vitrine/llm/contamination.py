@@ -191,9 +191,12 @@ def _search(docs: DataFrame, index: Index, least: float, overlap: float, schema:
 
 
 def without_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of `docs` that hold no test item, with all their columns."""
-    found = materialize(docs.sparkSession, find_contamination(docs, items).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The rows of `docs` whose text holds no test item, with all their columns."""
+    # an id may be null or stand on several texts, so rows are told apart by id and text
+    row = F.struct("doc_id", F.xxhash64("text").alias("digest"))
+    found = find_contamination(docs.select(row.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("__found")).distinct()
+    found = materialize(docs.sparkSession, found, "contaminated").select(F.col("__found.doc_id").alias("__id"), F.col("__found.digest").alias("__digest"))
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__digest")), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -80,17 +80,27 @@ def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans) of the documents with secrets; spans are (start, order, kind, end), sorted."""
+    """(doc_id, spans) of the documents with secrets; spans are (start, order, kind, end), sorted. Texts without an id are documents of their own."""
+    return _secrets(docs).select("document.doc_id", "spans")
+
+
+def _document() -> Column:
+    """What makes rows one document: their id, or their text if they have none."""
+    return F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("digest"))
+
+
+def _secrets(docs: DataFrame) -> DataFrame:
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
     # linking reads the few parts several times, and the texts only once
-    parts = materialize(docs.sparkSession, find_parts(docs), "secret-parts")
-    return link_parts(parts).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", order.alias("order"), "kind", "end"))).alias("spans"))
+    parts = materialize(docs.sparkSession, find_parts(docs.select(_document().alias("doc_id"), "text")), "secret-parts")
+    spans = F.array_sort(F.collect_list(F.struct("start", order.alias("order"), "kind", "end")))
+    return link_parts(parts).groupBy(F.col("doc_id").alias("document")).agg(spans.alias("spans"))
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` in whose text no secret is reported, with all their columns. Rows without an id stay only if nothing is found in any of them."""
-    found = find_secrets(docs).select(F.col("doc_id").alias("__found"))
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("__found")), "left_anti")
+    """The rows of `docs` in whose text no secret is reported, with all their columns."""
+    found = _secrets(docs).select(F.col("document").alias("__found"))
+    return docs.join(found, _document() == F.col("__found"), "left_anti")
 
 
 def _spelled(spans: Column) -> Column:
@@ -98,12 +108,16 @@ def _spelled(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Report the secrets of every document: counts of the strong kinds, a digest of their places, and all places."""
-    docs = read_table(spark, root, "documents")
+def report_secrets(docs: DataFrame) -> DataFrame:
+    """For every row of `docs`, the secrets of its document: counts of the strong kinds, a digest of their places, and all places."""
     none = F.array().cast("array<struct<start:bigint,order:int,kind:string,end:bigint>>")
-    rows = docs.select("doc_id").join(find_secrets(docs), "doc_id", "left").withColumn("spans", F.coalesce("spans", none))
+    rows = docs.select(_document().alias("document")).join(_secrets(docs), "document", "left").withColumn("spans", F.coalesce("spans", none))
     kinds = F.col("spans.kind")
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in STRONG]
     strong = _spelled(F.filter("spans", lambda s: s["order"] <= len(STRONG)))
-    return rows.select("doc_id", *counts, F.sha2(strong.cast("binary"), 256).alias("base_sha256"), _spelled(F.col("spans")).alias("spans"))
+    return rows.select("document.doc_id", *counts, F.sha2(strong.cast("binary"), 256).alias("base_sha256"), _spelled(F.col("spans")).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Report the secrets of every document."""
+    return report_secrets(read_table(spark, root, "documents"))
