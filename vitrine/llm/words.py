@@ -144,3 +144,16 @@ def _power_table(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
+
+
+def joined(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all words, A-Z as a-z, with one space after each word; and each word's begin and end there.
+
+    So the bytes from one word's begin to a later one's end are these words, joined by single spaces.
+    """
+    sizes = words.end - words.begin
+    end = np.cumsum(sizes + 1)
+    body = np.full(end[-1] if len(end) else 0, 32, np.uint8)
+    letters = words.data[~_SPACE[words.data]]
+    body[np.arange(len(letters)) + np.repeat(np.arange(len(sizes)), sizes)] = _LOWER[letters]
+    return body, end - sizes - 1, end - 1
