@@ -190,8 +190,8 @@ def score_phrases(counts: DataFrame) -> DataFrame:
     floor(1000 a n / (l r)). Ties go to the shorter first part.
     """
     totals = counts.where("size = 0").select("lang", F.col("n").alias("words"))
-    # phrases of up to four words occur four times as often as words at most, so 40,000 of them at most exceed this
-    hot = (totals.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0] or 0) // 10_000
+    # at most 10,000 languages exceed this, and 40,000 phrases: those of up to four words occur four times as often as words at most
+    hot = totals.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0] // 10_000
     phrases = counts.where("size > 1")
     ends = F.array(F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substring_index(phrase, ' ', 1 - size)"))
     longer = phrases.where("size > 2").select("lang", F.explode(ends).alias("phrase"), "n")
@@ -203,7 +203,7 @@ def score_phrases(counts: DataFrame) -> DataFrame:
         known = counts.where("size > 0").select("lang", F.col("phrase").alias(part), F.col("n").alias(name))
         cuts = look_up(cuts, known, ["lang", part], F.col(name) > hot)
     exact = lambda name: F.col(name).cast("decimal(38,0)")
-    cuts = cuts.join(totals, "lang").select("lang", "phrase", "a", "k", "l", "r", F.col("words").alias("n"), (F.lit(1000).cast("decimal(38,0)") * exact("a") * exact("words")).alias("top"), (exact("l") * exact("r")).alias("base"))
+    cuts = look_up(cuts, totals, ["lang"], F.col("words") > hot).select("lang", "phrase", "a", "k", "l", "r", F.col("words").alias("n"), (F.lit(1000).cast("decimal(38,0)") * exact("a") * exact("words")).alias("top"), (exact("l") * exact("r")).alias("base"))
     scored = cuts.withColumn("score", F.expr("top div base"))
     best = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("best"))
     return best.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")

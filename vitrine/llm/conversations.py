@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -97,8 +98,12 @@ class Audits:
         return node
 
 
-def cheapest(turns: list[tuple[str, str]], start: int) -> dict[int, tuple[int, str]]:
-    """The cheapest audit of `turns` (initial of the role, fault) from state `start` to each state it can end in, with its cost."""
+@lru_cache(maxsize=10_000)
+def cheapest(turns: tuple[tuple[str, str | None], ...], start: int) -> dict[int, tuple[int, str]]:
+    """The cheapest audit of `turns` (initial of the role, fault) from state `start` to each state it can end in, with its cost.
+
+    Short conversations mostly have roles and faults that others had before, so results are kept for a while.
+    """
     audits = Audits()
 
     def offer(best: dict[int, tuple[int, int]], state: int, cost: int, node: int, letter: str) -> bool:
@@ -164,7 +169,7 @@ class Part:
 
     def row(self) -> dict:
         initials = [role[:1] for role, _ in self.turns]
-        steps = list(zip(initials, self.faults, strict=True))
+        steps = tuple(zip(initials, self.faults, strict=True))
         audits = [(begin, end, *found) for begin in ([START] if self.opening else range(4)) for end, found in cheapest(steps, begin).items()]
         return dict(zip(("conv_id", "section", "part"), self.key, strict=True)) | {
             "first_turn": min(self.numbers, default=None), "last_turn": max(self.numbers, default=None), "numbers": len(set(self.numbers)),
