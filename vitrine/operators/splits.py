@@ -78,9 +78,9 @@ def class_samples(rows: DataFrame, class_col: str, n_train: int = 600, n_val: in
     rank = F.row_number().over(Window.partitionBy(class_col).orderBy(h, F.col("id")))
     top = rows.select("id", class_col).withColumn("__rank", rank).where(F.col("__rank") <= need)
     sizes = rows.groupBy(class_col).agg(F.count(F.lit(1)).alias("__size"))
-    short = (F.col("__size") < need)
-    if strict:
-        short = F.when(short, F.raise_error(F.lit("a class has too few rows for the sample"))).otherwise(short)
+    short = F.col("__size") < need
+    if strict and (small := sizes.where(short).first()):
+        raise ValueError(f"class {small[class_col]} has too few rows for the sample: {small['__size']}")
     sizes = sizes.select(class_col, short.alias("short"))
     picked = top.select(
         "id", F.when(F.col("__rank") <= n_train, F.lit("train")).otherwise(F.lit("val")).alias("split")
@@ -88,4 +88,4 @@ def class_samples(rows: DataFrame, class_col: str, n_train: int = 600, n_val: in
     held = picked.select("id") if disjoint else picked.where(F.col("split") == "train").select("id")
     rest = rows.join(held, "id", "left_anti").withColumn("split", F.lit("test"))
     sampled = rows.join(picked, "id")
-    return sampled.unionByName(rest).join(F.broadcast(sizes), class_col, "left")
+    return sampled.unionByName(rest).join(sizes, class_col, "left")

@@ -52,12 +52,9 @@ def softmax_argmax(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_decode(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted and true class indexes turned back into type codes with the shipped decode map.
-
-    The decode map has one row per class, so it is broadcast.
-    """
+    """Predicted and true class indexes turned back into type codes with the shipped decode map."""
     rows = scored_rows(spark, root)
-    code_map = F.broadcast(tables.shipped_code_map(spark, root))
+    code_map = tables.shipped_code_map(spark, root)
     pred = code_map.select(F.col("label_key").alias("__pk"), F.col("prdtypecode").alias("predicted_code"))
     true = code_map.select(F.col("label_key").alias("__tk"), F.col("prdtypecode").alias("true_code"))
     out = (rows.join(pred, F.col("prediction").cast("string") == F.col("__pk"), "left")

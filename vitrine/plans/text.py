@@ -218,10 +218,11 @@ def balanced_feature_sets(spark: SparkSession, root: str, n_train: int = 600, n_
         F.col("row_key").alias("id"), F.col("prdtypecode").alias("label"))
     rows = normalize(kept.join(codes, "id"), ["designation"], tables.stop_words(spark, root),
                      tables.lemma_forms(spark, root)).select("id", F.col("designation_norm").alias("target"), "label")
+    rows = materialize(spark, rows, "normalized_titles")
+    if bad := rows.where("target IS NULL").first():
+        raise ValueError(f"a feature set holds a null target: {bad.id}")
     sets = sp.class_samples(rows, "label", n_train=n_train, n_val=n_val, seed=seed, strict=strict)
-    target = F.when(F.col("target").isNotNull(), F.col("target")).otherwise(
-        F.raise_error(F.lit("a feature set holds a null target")).cast("string"))
-    return sets.select("id", "split", target.alias("target"), "label", "short")
+    return sets.select("id", "split", "target", "label", "short")
 
 
 def approx_top_tokens(spark: SparkSession, root: str, k: int = 500, seed: int = 42) -> DataFrame:
