@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 import regex
 
+from vitrine.operators import vocab
 from vitrine.plans import text
 
 WS = r"\t-\r\x1c-\x1f\x85\p{Z}"
@@ -119,3 +120,21 @@ def test_batches_are_exact_and_padded(spark, odd, expected):
             batch = [r for r in mine if r.batch_id == b]
             longest = max(r.length for r in batch)
             assert all(len(r.padded_ids) == longest and all(x == 0 for x in r.padded_ids[r.length:]) for r in batch)
+
+
+def test_stored_vocabulary_is_built_anew_for_other_steps_seeds_and_data(spark, tmp_path):
+    table, store, built = str(tmp_path / "texts"), str(tmp_path / "store"), []
+    spark.createDataFrame([("one",)], "text string").write.parquet(table)
+
+    def rows(steps=("to_lower",), seed=1):
+        def build():
+            built.append(1)
+            return spark.createDataFrame([("one", len(built), 0)], "token string, freq long, token_id long")
+
+        found, hit = vocab.cached_vocabulary(spark, store, "text", steps, seed, [spark.read.parquet(table)], build)
+        return found.first().freq, hit
+
+    assert rows() == (1, False) and rows() == (1, True)
+    assert rows(steps=("to_lower", "remove_html")) == (2, False) and rows(seed=2) == (3, False)
+    spark.createDataFrame([("two",)], "text string").write.mode("append").parquet(table)
+    assert rows() == (4, False) and rows() == (4, True)

@@ -12,13 +12,18 @@ import hashlib
 import os
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.functions.text import TextStep, clean_pipeline, step_name, word_tokens
 from vitrine.operators.ranking import bucketize, dense_positions, quantile_bucketizer
+from vitrine.session import materialize
 from vitrine.sources.files import child_dirs, committed, delete_own, rename
 
 UNK = "<unk>"
@@ -89,8 +94,6 @@ def build_vocabulary(train_texts: DataFrame, steps: Sequence[str | TextStep], id
     The token counts (one row per distinct token) are stored once, so the texts are tokenized a single
     time; the key ranges that spread rare tokens come from quantiles of those counts.
     """
-    from vitrine.session import materialize
-
     counts = materialize(train_texts.sparkSession, token_counts(tokenize(train_texts, steps)), "token_counts")
     splits = quantile_bucketizer(counts.select("first_id"), "first_id", id_buckets)
     return rank_vocabulary(counts, splits, with_unk=with_unk)
@@ -111,26 +114,63 @@ def lookup_ids(occ: DataFrame, vocab: DataFrame, frequent: int = 1_000_000) -> D
     return found.where(F.col("token_id").isNotNull()).unionByName(others)
 
 
+def encode_in_tasks(texts: DataFrame, frequent: pa.Array, unknown: int | None = None) -> DataFrame:
+    """Replace ``tokens`` with ``token_ids`` without moving a row: an id is a token's place in ``frequent``, which every task gets.
+
+    Tokens that aren't there become ``unknown``, or are dropped. Also adds ``n_tokens``, and ``missed``: how many aren't there.
+    """
+    schema = T.StructType([*(f for f in texts.schema.fields if f.name != "tokens"), T.StructField("token_ids", T.ArrayType(T.LongType())),
+                           T.StructField("n_tokens", T.LongType()), T.StructField("missed", T.LongType())])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("tokens")
+            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            tokens = lists.flatten().dictionary_encode()
+            ids = pc.index_in(tokens.dictionary, value_set=frequent.cast(tokens.dictionary.type)).take(tokens.indices).cast(pa.int64())
+            row = np.repeat(np.arange(len(batch)), sizes)[ids.is_valid().to_numpy(zero_copy_only=False)]
+            known = np.bincount(row, minlength=len(batch))
+            ids = ids.drop_null() if unknown is None else ids.fill_null(unknown)
+            ends = np.cumsum(known if unknown is None else sizes)
+            coded = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), ids)
+            columns = [batch.column(f.name) for f in schema.fields[:-3]]
+            yield pa.RecordBatch.from_arrays([*columns, coded, pa.array(sizes), pa.array(sizes - known)], schema.names)
+
+    return texts.mapInArrow(look_up, schema)
+
+
 def encode(texts: DataFrame, vocab: DataFrame, steps: Sequence[str | TextStep], text_col: str = "text",
            oov: str = "drop", frequent: int = 1_000_000) -> DataFrame:
     """Replace ``text_col`` with ``token_ids``: vocabulary ids of the cleaned tokens in text order.
 
     Unknown tokens are dropped (``oov="drop"``, so a text with none known keeps an empty array) or
-    become the id of ``<unk>`` (``oov="unk"``). Also adds ``n_tokens`` (tokens before the lookup). Texts (one row per
-    ``id``) are tokenized, looked up and regrouped together with their other columns.
+    become the id of ``<unk>`` (``oov="unk"``). Also adds ``n_tokens`` (tokens before the lookup).
+
+    Tasks look up the ``frequent`` most frequent tokens by themselves. Only if the vocabulary has more, the texts (one row per
+    ``id``) with other tokens are taken apart, and these tokens meet the rest of the vocabulary.
     """
     if oov not in ("drop", "unk"):
         raise ValueError("oov must be 'drop' or 'unk'")
     kept = [c for c in texts.columns if c != text_col]
-    occ = tokenize(texts, steps, text_col).select(*kept, F.posexplode_outer("tokens").alias("pos", "token"))
-    found = lookup_ids(occ, vocab, frequent)
-    if oov == "unk":
-        unk = vocab.where(F.col("token") == UNK).select(F.col("token_id").cast("long").alias("__unk"))
-        found = found.join(F.broadcast(unk), how="left").withColumn(
-            "token_id", F.when(F.col("pos").isNotNull(), F.coalesce("token_id", "__unk")))
+    ids = vocab.select("token", F.col("token_id").cast("long").alias("token_id"))
+    first = ids.where(F.col("token_id") < frequent).toArrow().sort_by("token_id")
+    # ids without an entry keep their place, so that a token's place stays its id
+    places = np.full(int(first["token_id"][-1].as_py()) + 1 if len(first) else 0, -1, np.int64)
+    places[first["token_id"].to_numpy()] = np.arange(len(first))
+    known = first["token"].combine_chunks().take(pa.array(places, mask=places < 0))
+    unknown = None
+    if oov == "unk" and (entry := ids.where(F.col("token") == UNK).first()):
+        unknown = entry.token_id
+    rows = tokenize(texts, steps, text_col).select(*kept, "tokens")
+    if ids.where(F.col("token_id") >= frequent).isEmpty():
+        return encode_in_tasks(rows, known, unknown).drop("missed")
+    looked = encode_in_tasks(rows.withColumn("all_tokens", F.col("tokens")), known)
+    looked = materialize(texts.sparkSession, looked.withColumn("all_tokens", F.when(F.col("missed") > 0, F.col("all_tokens"))), "looked_up_texts")
+    occ = looked.where("missed > 0").select(*kept, F.posexplode("all_tokens").alias("pos", "token"))
+    found = lookup_ids(occ, vocab, frequent).withColumn("token_id", F.coalesce("token_id", F.lit(unknown).cast("long")))
     hits = F.array_sort(F.collect_list(F.when(F.col("token_id").isNotNull(), F.struct("pos", "token_id"))))
-    return found.groupBy(*kept).agg(
-        F.transform(hits, lambda s: s["token_id"]).alias("token_ids"), F.count("pos").alias("n_tokens"))
+    rest = found.groupBy(*kept).agg(F.transform(hits, lambda s: s["token_id"]).alias("token_ids"), F.count("pos").alias("n_tokens"))
+    return looked.where("missed = 0").select(*kept, "token_ids", "n_tokens").unionByName(rest)
 
 
 def step_short_name(step: str | TextStep) -> str:
@@ -147,22 +187,19 @@ def cache_key(text_column: str, steps: Sequence[str | TextStep]) -> str:
     return f"{text_column}/" + "".join(step_short_name(s) for s in steps)
 
 
-def data_version(spark: SparkSession, frames: Sequence[DataFrame]) -> str:
-    """A version of the inputs from their files' paths, sizes and modification times (no data read)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for df in frames:
-        for f in sorted(df.inputFiles()):
-            p = jvm.org.apache.hadoop.fs.Path(f)
-            st = p.getFileSystem(conf).getFileStatus(p)
-            parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()
+def data_version(frames: Sequence[DataFrame]) -> str:
+    """A version of the inputs from their files' paths, sizes and modification times.
+
+    Tasks take these from the files that they read, without any column, and send on a sum over the distinct files.
+    """
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    sums = [df.select(file).distinct().agg(F.count("file"), F.sum(F.col("file").cast("decimal(38,0)"))).first() for df in frames]
+    return " ".join(f"{count}:{total}" for count, total in sums)
 
 
-def fingerprint(spark: SparkSession, steps: Sequence[str | TextStep], seed: int, frames: Sequence[DataFrame]) -> str:
+def fingerprint(steps: Sequence[str | TextStep], seed: int, frames: Sequence[DataFrame]) -> str:
     """Identity of a stored vocabulary: full step names, split seed and the inputs' version."""
-    parts = ["|".join(step_name(s) for s in steps), str(seed), data_version(spark, frames)]
+    parts = ["|".join(step_name(s) for s in steps), str(seed), data_version(frames)]
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
 
 
@@ -175,7 +212,7 @@ def cached_vocabulary(spark: SparkSession, store: str, text_column: str, steps:
     rows (with ``cache_key``) and whether they came from the store.
     """
     key = cache_key(text_column, steps)
-    home = os.path.join(store, key, fingerprint(spark, steps, seed, inputs))
+    home = os.path.join(store, key, fingerprint(steps, seed, inputs))
     done = [d for d in child_dirs(spark, home) if committed(spark, os.path.join(home, d))]
     hit = bool(done)
     if not hit:
