@@ -48,6 +48,12 @@ def test_one_of_each_group_stays_with_its_columns(docs, words):
     assert near_duplicates.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_told_apart(docs, words):
+    one, other = words(50, 1), words(50, 2)
+    kept = near_duplicates.without_near_duplicates(docs([(3, one), (5, other), (5, one), (None, one), (6, None)]))
+    assert sorted(((r.doc_id or 0, r.text or "") for r in kept.collect())) == sorted([(3, one), (5, other), (0, one), (6, "")])
+
+
 def test_sketches_fill_and_estimate():
     items = np.random.default_rng(1).integers(0, 2**63, 1500, dtype=np.uint64)
     bins = near_duplicates.sketch([items[:1000], items[250:1250], items[:1], items[:0]])

@@ -3,6 +3,8 @@
 import hashlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from vitrine.llm import contamination, fingerprints, mixing, secrets, warc
 from vitrine.session import shared_dir
 
@@ -40,6 +42,8 @@ def test_mix_gives_out_the_texts_it_counts(spark, docs, odd_rows, words):
             assert any(t.startswith(r.text) for s, i, t in texts if t and (s, i) == (r.source, r.doc_id))
     assert given == +counted and cut and max(cut.values()) == 1
     assert mixing.mix_texts(docs([])).count() == 0
+    named = mixing.mix_texts(docs([(1, "a b")]).withColumn("Epoch", F.lit("own")))
+    assert named.columns[-2:] == ["Epoch", "epoch_"] and {r.Epoch for r in named.collect()} == {"own"}
 
 
 def test_fingerprints_of_edited_copies(docs, odd_rows, words):

@@ -62,3 +62,10 @@ def test_toxicity_learns_words_and_scores_odd_rows(spark, docs, odd_rows, words)
 def test_grammar_weighs_the_clause(milder, stronger):
     grammar = toxicity.Grammar({"zorgl*": 2.0})
     assert grammar.clause(milder.split()) < grammar.clause(stronger.split())
+
+
+def test_clauses_are_read_from_their_start(words):
+    grammar = toxicity.Grammar({"zorgl*": 2.0})
+    clause = f"he said {words(70, 3)} a zorgle"
+    assert grammar.clauses(f"you. {clause} and so on. a zorgle!") == [grammar.clause(f"{clause} and so on".split()), 2.0]
+    assert grammar.clauses(clause)[0] < grammar.clause(["zorgle"])

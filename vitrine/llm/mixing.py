@@ -52,8 +52,12 @@ def mix_texts(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, epochs: int
     """The mixed corpus: each row of `docs` once for every pass that takes it, with all its columns and `epoch`, the pass from 1.
 
     The passes take of each document the words that `mix` counts. Where a source's budget ends within a document, `text` is cut
-    after the last word taken; the other columns still describe the whole document.
+    after the last word taken; the other columns still describe the whole document. If `docs` has a column `epoch`, the pass
+    is called `epoch_`, and so on.
     """
+    epoch = "epoch"
+    while epoch in map(str.lower, docs.columns):
+        epoch += "_"
     spark = docs.sparkSession
     words, digest = word_count(F.col("text")), F.xxhash64("text")
     placed = _placed(docs, words, digest, weights, epochs, seed)
@@ -69,9 +73,9 @@ def mix_texts(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, epochs: int
     at_end = rows.where("place = end.place").withColumn("copy", copy)
     is_cut = (F.col("copy") == F.col("end.copy")) & (F.col("end.rest") > 0)
     at_end = at_end.withColumn("last", F.col("whole") + ((F.col("copy") < F.col("end.copy")) | is_cut).cast("int")).withColumn("cut", F.when(is_cut, F.col("end.rest")).cast("int"))
-    passes = whole.unionByName(at_end.drop("copy")).where("last > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("last").cast("int"))))
-    text = F.when(F.col("cut").isNotNull() & (F.col("epoch") == F.col("last")), first_words(F.col("doc.text"), F.col("cut"))).otherwise(F.col("doc.text"))
-    return passes.select(*(text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns if c != "epoch"), "epoch")
+    passes = whole.unionByName(at_end.drop("copy")).where("last > 0").withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("last").cast("int"))))
+    text = F.when(F.col("cut").isNotNull() & (F.col("pass") == F.col("last")), first_words(F.col("doc.text"), F.col("cut"))).otherwise(F.col("doc.text"))
+    return passes.select(*(text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns), F.col("pass").alias(epoch))
 
 
 def _key(seed: int) -> Column:

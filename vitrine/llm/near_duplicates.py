@@ -53,7 +53,10 @@ def sketch(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def with_bands(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, n_shingles, first, second, bands) of each row: the set's size, a digest of it in two parts, and a key for each band."""
+    """(doc_id, text_key, n_shingles, first, second, bands) of each row.
+
+    `text_key` is a hash of the text, n_shingles the size of its set, first and second a digest of the set, and bands a key for each band.
+    """
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -66,12 +69,12 @@ def with_bands(docs: DataFrame, length: int) -> DataFrame:
             keys = keys[[len(s) > 0 for s in sets]].astype(np.int64) if len(sets) else keys.astype(np.int64)
             digests = [pa.array(np.array([mix(s, seed).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)) for seed in (901, 902)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *digests, pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))],
-                ["doc_id", "n_shingles", "first", "second", "bands"],
+                [batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()), *digests, pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))],
+                ["doc_id", "text_key", "n_shingles", "first", "second", "bands"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, n_shingles long, first long, second long, bands array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(measure, f"doc_id {kind}, text_key long, n_shingles long, first long, second long, bands array<long>")
 
 
 def candidate_groups(classes: DataFrame) -> DataFrame:
@@ -158,13 +161,8 @@ def link_outsiders(compared: DataFrame, percent: int) -> DataFrame:
     return indexed.unionByName(asking).groupBy("pivot", "i", "j").applyInArrow(match, f"a {kind}, b {kind}")
 
 
-def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of `docs`: documents connected by links of similar texts.
-
-    A link means that two sets of shingles (`length` words each) share at least `percent` of their union. A text
-    with fewer words is one shingle. A null text or one without words has none and is linked with nothing, and so is a row
-    without an id. Rows that share an id are one document, with the text of any of them. A component is named by its smallest doc_id.
-    """
+def grouped(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """(doc_id, text_key, n_shingles, component_id) of every row of `docs`; see `near_duplicates`."""
     spark = docs.sparkSession
     bands = materialize(spark, with_bands(docs, length), "bands")
     full = bands.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -176,14 +174,28 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     links = compared.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).unionByName(link_outsiders(compared, percent))
     components = connected_components(links)
     named = classes.join(components, F.col("class") == F.col("node"), "left").select(*digest, F.coalesce("component", "class").alias("component"))
-    rows = bands.join(named, digest, "left").select("doc_id", "n_shingles", "component")
-    return rows.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+    rows = bands.join(named, digest, "left").select("doc_id", "text_key", "n_shingles", "component")
+    return rows.select("doc_id", "text_key", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+
+
+def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every row of `docs`: documents connected by links of similar texts.
+
+    A link means that two sets of shingles (`length` words each) share at least `percent` of their union. A text
+    with fewer words is one shingle. A null text or one without words has none and is linked with nothing, and so is a row
+    without an id. Rows that share an id are one document, with the text of any of them. A component is named by its smallest doc_id.
+    """
+    return grouped(docs, length, percent).drop("text_key")
 
 
 def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of `docs` less those that belong to a smaller doc_id's group, with all their columns."""
-    extra = near_duplicates(docs, length, percent).where("doc_id <> component_id").select("doc_id")
-    return docs.join(materialize(docs.sparkSession, extra, "extra-copies"), "doc_id", "left_anti").select(docs.columns)
+    """The rows of `docs` less those that belong to a smaller doc_id's group, with all their columns.
+
+    Rows may share a doc_id. Only those go whose own text belongs to the other group.
+    """
+    extra = grouped(docs, length, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__text"))
+    extra = materialize(docs.sparkSession, extra.distinct(), "extra-copies")
+    return docs.join(extra, (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__text")), "left_anti")
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

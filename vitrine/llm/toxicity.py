@@ -9,6 +9,7 @@ differ between languages; the grammar is fixed. A text's clause scores give its
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
@@ -95,14 +96,16 @@ class Grammar:
 
     def clauses(self, text: str) -> list[float]:
         """The weights of the clauses of a lower-case text that have any."""
-        out, done = [], 0
+        out, done, ends = [], 0, None
         for end, size in self.finder.iter(text):
             start = end + 1 - size
             if start < done or start and text[start - 1].isalpha():
                 continue
-            begin = max((m.end() for m in _CLAUSE.finditer(text, max(done, start - 300), start)), default=max(done, start - 300))
-            stop = _CLAUSE.search(text, start)
-            done = stop.start() + 1 if stop else len(text)
+            if ends is None:
+                ends = [m.start() for m in _CLAUSE.finditer(text)]
+            at = bisect_right(ends, start)
+            begin = ends[at - 1] if at else 0
+            done = ends[at] + 1 if at < len(ends) else len(text)
             if weight := self.clause(_LETTERS.findall(text, begin, done)):
                 out.append(weight)
         return out
