@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.words import Words, mix, small_batches
+from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 
 WINDOW, ANCHOR = 13, 5
@@ -244,8 +245,11 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW) -> DataFrame:
             sizes, removed, texts = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
-    texts = docs.select("doc_id", "text")
-    repeated = repeated_windows(suspect_text(texts, length), length)
+    texts, spark = docs.select("doc_id", "text"), docs.sparkSession
+    suspects = materialize(spark, suspect_text(texts, length), "suspect-text")
+    # Spark deletes the shuffled anchors and texts of that step once the driver has collected its garbage
+    spark.sparkContext._jvm.System.gc()
+    repeated = repeated_windows(suspects, length)
     return texts.join(repeated, "doc_id", "left").mapInArrow(keep, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, text string")
 
 
