@@ -3,7 +3,8 @@
 1. Frequent phrases by hash: occurrences are counted by a hash of language and phrase, in hash partitions. A
    Misra-Gries summary of each partition holds more counters than the partition's occurrences divided by the least
    frequency, so every frequent phrase survives and memory stays bounded. Words come first, then pairs of frequent
-   words, then longer phrases made of frequent pairs. What survives is kept in a bitmap of fixed size.
+   words, then threes made of frequent pairs, then longer phrases made of frequent threes. What survives is kept in a
+   bitmap of fixed size.
 2. Exact counts: a last pass counts the surviving phrases by their text, so that false survivors and equal hashes drop out.
 3. Scores: each phrase is cut in two where its parts explain it best. Phrases that only occur within a longer one are left out.
 """
@@ -24,8 +25,11 @@ from vitrine.sources.tables import read_table
 
 #: Bits of the bitmap that tells frequent phrases; Spark builds it in blocks of `BITMAP_BLOCK` bits.
 BITS, BITMAP_BLOCK = 1 << 26, 1 << 15
-#: Counters of one summary, and entries that a task gathers before it passes them on.
-COUNTERS, GATHERED = 250_000, 1_000_000
+#: Counters of one summary, how many times as many as needed those are (more let fewer rare phrases survive), and
+#: entries that a task gathers before it passes them on.
+COUNTERS, SPARE, GATHERED = 1_000_000, 4, 1_000_000
+#: Bits of the keys that summaries count. Equal keys only let a rare phrase through to the exact count.
+KEY_BITS = 48
 
 _CUT = np.zeros(256, np.int32)
 _CUT[[*b".,;:!?", *range(10, 14)]] = 1
@@ -61,8 +65,40 @@ class Summary:
         return self.keys[self.counts + self.lost >= self.least]
 
 
+def gathered(parts: Iterable[tuple[np.ndarray, np.ndarray]], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same (keys, counts) in parts of more than `size` entries; only the last may be smaller."""
+    waiting, rows = [], 0
+    for part in parts:
+        waiting.append(part)
+        rows += len(part[0])
+        if rows > size:
+            yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
+            waiting, rows = [], 0
+    if waiting:
+        yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
+
+
+def packed(summary: Summary, partitions: int) -> Iterator[pa.RecordBatch]:
+    """A summary's sorted counters as one compressed block for each partition, which holds a range of keys."""
+    bounds = np.searchsorted(summary.keys, [(i << KEY_BITS) // partitions for i in range(partitions + 1)])
+    for i in np.flatnonzero(np.diff(bounds)):
+        keys, counts = (column[bounds[i] : bounds[i + 1]] for column in (summary.keys, summary.counts))
+        # steps between neighbours are small, so most of their bytes are zero; equal places of all numbers lie together
+        planes = np.concatenate([np.diff(keys, prepend=0), counts]).view(np.uint8).reshape(-1, 8).T
+        block = pa.compress(planes.tobytes(), "zstd", asbytes=True)
+        yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([len(keys)], pa.int32()), pa.array([block])], ["part", "size", "block"])
+
+
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for size, block in zip(batch.column("size").to_pylist(), batch.column("block"), strict=True):
+            planes = np.frombuffer(pa.decompress(block.as_buffer(), 16 * size, "zstd"), np.uint8)
+            steps, counts = np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).reshape(2, -1)
+            yield np.cumsum(steps), counts
+
+
 class Phrases:
-    """The phrases of a batch of texts (text, language); `known` holds a bitmap of the frequent ones for lengths 1, 2 and 3 (3 and more)."""
+    """The phrases of a batch of texts (text, language); `known` holds a bitmap of the frequent ones for lengths 1, 2, 3 and 4 (4 and more)."""
 
     def __init__(self, batch: pa.RecordBatch, known: dict[int, np.ndarray]):
         data, starts = text_bytes(batch.column("text"))
@@ -72,25 +108,25 @@ class Phrases:
         # words of one piece have the same number: the cuts and texts before them
         self.piece = np.cumsum(_CUT[data], dtype=np.int32)[self.words.begin] + self.text
         self.language = mix(batch.column("key").to_numpy().view(np.uint64), 77)[self.text]
-        self.usual = {n: self._frequent(n, self._keys(n)) for n in (1, 2) if n in known}
+        self.usual = {n: self._frequent(n, self._keys(n)) for n in (1, 2, 3) if n in known}
 
     def _keys(self, length: int) -> np.ndarray:
         runs = self.words.runs(length)
         return mix(runs ^ self.language[: len(runs)], 500 + length)
 
     def _frequent(self, length: int, keys: np.ndarray) -> np.ndarray:
-        slot = keys % np.uint64(BITS)
-        return (self.known[min(length, 3)][slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        slot = (keys >> np.uint64(64 - KEY_BITS)) % np.uint64(BITS)
+        return (self.known[min(length, 4)][slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
     def possible(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """First words and keys of all phrases of `length` words that may be frequent, since all their known parts are."""
         keys = self._keys(length)
         fit = self.piece[length - 1 :] == self.piece[: len(keys)] if len(keys) else np.zeros(0, bool)
-        part = min(length - 1, 2)
+        part = min(length - 1, 3)
         if part:
             rare = np.concatenate([[0], np.cumsum(~self.usual[part])])
             fit &= rare[length - part + 1 :][: len(keys)] == rare[: len(keys)]
-        if min(length, 3) in self.known:
+        if min(length, 4) in self.known:
             fit &= self._frequent(length, keys)
         first = np.flatnonzero(fit)
         return first, keys[first].view(np.int64)
@@ -116,35 +152,34 @@ def frequent_phrases(texts: DataFrame, lengths: tuple[int, ...], known: dict[int
     `size` is the number of bytes of all texts; a text has half as many words at most.
     """
 
+    partitions = SPARE * (size // 2) * len(lengths) // (COUNTERS * least) + 1
+
+    def occurrences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        phrases = Phrases(batch, known)
+        keys = np.concatenate([phrases.possible(length)[1] for length in lengths]).view(np.uint64) >> np.uint64(64 - KEY_BITS)
+        return keys.view(np.int64), np.ones(len(keys), np.int64)
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered = Summary(2**62, least)
-        for batch in small_batches(batches):
-            phrases = Phrases(batch, known)
-            keys = np.concatenate([phrases.possible(length)[1] for length in lengths])
-            gathered.add(keys, np.ones(len(keys), np.int64))
-            if len(gathered.keys) > GATHERED:
-                yield pa.RecordBatch.from_arrays([pa.array(gathered.keys), pa.array(gathered.counts)], ["key", "n"])
-                gathered = Summary(2**62, least)
-        yield pa.RecordBatch.from_arrays([pa.array(gathered.keys), pa.array(gathered.counts)], ["key", "n"])
+        summary = Summary(2**62, least)
+        for part in gathered(map(occurrences, small_batches(batches)), GATHERED):
+            summary.add(*part)
+            if len(summary.keys) > GATHERED:
+                yield from packed(summary, partitions)
+                summary = Summary(2**62, least)
+        yield from packed(summary, partitions)
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary, waiting, rows = Summary(COUNTERS, least), [], 0
-        for batch in batches:
-            waiting.append((batch.column("key").to_numpy(), batch.column("n").to_numpy()))
-            rows += len(batch)
-            if rows > COUNTERS:
-                summary.add(*(np.concatenate(column) for column in zip(*waiting, strict=True)))
-                waiting, rows = [], 0
-        if waiting:
-            summary.add(*(np.concatenate(column) for column in zip(*waiting, strict=True)))
+        summary = Summary(COUNTERS, least)
+        for part in gathered(unpacked(batches), COUNTERS):
+            summary.add(*part)
         yield pa.RecordBatch.from_arrays([pa.array(summary.survivors())], ["key"])
 
-    partitions = -(-size // 2 * len(lengths) // (COUNTERS * least)) + 1
-    kept = texts.mapInArrow(count, "key long, n long").repartition(partitions, "key").mapInArrow(summarise, "key long")
+    blocks = texts.mapInArrow(count, "part int, size int, block binary").repartitionById(partitions, "part")
+    kept = blocks.mapInArrow(summarise, "key long")
     slot = F.col("key").bitwiseAND(BITS - 1)
-    blocks = kept.groupBy(F.shiftright(slot, 15).alias("block")).agg(F.bitmap_construct_agg(slot.bitwiseAND(BITMAP_BLOCK - 1)).alias("bits"))
+    bits = kept.groupBy(F.shiftright(slot, 15).alias("block")).agg(F.bitmap_construct_agg(slot.bitwiseAND(BITMAP_BLOCK - 1)).alias("bits"))
     bitmap = np.zeros(BITS // 8, np.uint8)
-    for row in blocks.toLocalIterator():
+    for row in bits.toLocalIterator():
         bitmap[row.block * BITMAP_BLOCK // 8 :][: BITMAP_BLOCK // 8] = np.frombuffer(row.bits, np.uint8)
     return bitmap
 
@@ -220,8 +255,8 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, most: int
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     texts = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("key"))
     size, known = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0], {}
-    for lengths in ((1,), (2,), tuple(range(3, longest + 1))):
-        if lengths:
+    for lengths in ((1,), (2,), (3,), tuple(range(4, longest + 1))):
+        if lengths and lengths[0] <= longest:
             known |= {lengths[0]: frequent_phrases(texts, lengths, known, least, size)}
     counts = materialize(spark, phrase_counts(texts, longest, known, least), "phrase-counts")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
