@@ -28,21 +28,24 @@ def dense_positions(
     name: str = "position",
     total: str | None = None,
     broadcast_offsets: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``name``, the 0-based place of each row under ``order`` within ``partition_by`` groups.
 
     ``order`` must be a total order. ``buckets`` are columns whose ascending lexicographic order never
     contradicts ``order``. ``total`` optionally names a column with the group's row count. Set
-    ``broadcast_offsets`` only when the number of buckets has a fixed bound.
+    ``broadcast_offsets`` only when the number of buckets has a fixed bound. With ``weight``, rows count as
+    much as that column says: ``name`` is then the sum of the weights before a row.
     """
     bnames = [f"__bucket{i}" for i in range(len(buckets))]
     keyed = df.select("*", *[b.alias(n) for b, n in zip(buckets, bnames)])
     keys = list(partition_by) + bnames
 
-    inner = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    in_bucket = Window.partitionBy(*keys).orderBy(*order)
+    inner = F.sum(weight).over(in_bucket) - F.col(weight) if weight else F.row_number().over(in_bucket) - 1
     ranked = keyed.withColumn("__inner", inner)
 
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    counts = keyed.groupBy(*keys).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("__n"))
     before = Window.partitionBy(*partition_by).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *keys,

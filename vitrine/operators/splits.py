@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.catalog import with_scalars
 from vitrine.operators.ranking import dense_positions, hash_bucket
 
 SPLITS = ("train", "val", "test")
@@ -56,6 +57,23 @@ def ratio_split(keys: DataFrame, train: float = 0.8, val: float = 0.1, test: flo
     return ranked.select("id", split.alias("split"), "position")
 
 
+def grouped_split(grouped: DataFrame, seed: int = 42) -> DataFrame:
+    """Split keys (``id, group_id``) so that no group is torn apart: ``id, group_id, split``.
+
+    Groups of over a hundredth of all keys train, since they would upset the sizes of the other splits. The rest are taken
+    in seeded order: about a tenth of all keys test, the next tenth validate, and the others train.
+    """
+    keys = grouped.agg(F.count(F.lit(1)).alias("keys"))
+    sizes = with_scalars(grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("size")), keys)
+    digest = seeded_digest(F.col("group_id"), f"group:{seed}:")
+    small = sizes.where("100 * size <= keys").withColumn("digest", digest)
+    placed = dense_positions(small, order=[F.col("digest"), F.col("group_id")], buckets=[hash_bucket(F.col("digest"))], name="before",
+                             broadcast_offsets=True, weight="size")
+    split = F.expr("CASE WHEN 10 * before < keys THEN 'test' WHEN 5 * before < keys THEN 'val' ELSE 'train' END")
+    return grouped.join(placed.select("group_id", split.alias("split")), "group_id", "left").select(
+        "id", "group_id", F.coalesce("split", F.lit("train")).alias("split"))
+
+
 def seeded_shuffle(keys: DataFrame, seed: int = 42, salt: str = "shuffle", id_col: str = "id") -> DataFrame:
     """Permute keys reproducibly: ``id, position`` with positions 0 to count - 1."""
     ranked = ordered_positions(keys.select(F.col(id_col).alias("id")).distinct(), f"{salt}:{seed}:")

@@ -51,6 +51,23 @@ def softmax_argmax(spark: SparkSession, root: str) -> DataFrame:
                         F.element_at("probs", F.col("prediction") + 1).alias("confidence"))
 
 
+def auto_filing_threshold(spark: SparkSession, root: str, percent: int = 95) -> DataFrame:
+    """Per run, the smallest confidence from which at least ``percent`` % of its predictions are right, and how many that files.
+
+    Rows of equal confidence are filed together, so they are counted first: a run has at most a million confidences of six
+    decimals, however many listings it scored.
+    """
+    confidence = F.round(F.array_max(softmax(F.col("scores"))), 6)
+    level = scored_rows(spark, root).where("label IS NOT NULL").groupBy("run_id", confidence.alias("threshold")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("prediction") == F.col("label")).alias("right"))
+    down = Window.partitionBy("run_id").orderBy(F.desc("threshold"))
+    sums = level.select("run_id", "threshold", "rows", F.sum("rows").over(down).alias("filed"), F.sum("right").over(down).alias("correct"))
+    enough = F.when(F.col("correct") * 100 >= F.col("filed") * percent, F.struct("threshold", "filed", "correct"))
+    best = sums.groupBy("run_id").agg(F.sum("rows").alias("rows"), F.min(enough).alias("best"))
+    filed, correct = (F.coalesce(F.col(f"best.{name}"), F.lit(0)).alias(name) for name in ("filed", "correct"))
+    return best.select("run_id", "rows", "best.threshold", filed, correct, (filed / F.col("rows")).alias("filed_share"))
+
+
 def label_decode(spark: SparkSession, root: str) -> DataFrame:
     """Predicted and true class indexes turned back into type codes with the shipped decode map."""
     rows = scored_rows(spark, root)
@@ -163,6 +180,17 @@ WITH {_CLASS_SQL},
 SELECT h.run_id, rows, accuracy, mean_loss, precision, recall, f1 FROM head h LEFT JOIN prf USING (run_id)
 """
 
+AUTO_FILING_THRESHOLD_SQL = f"""
+WITH {_SCORED_SQL},
+    sure AS (SELECT run_id, prediction = label AS good, round(1 / list_sum(list_transform(scores, lambda x: exp(x - list_max(scores)))), 6) AS c
+             FROM pred WHERE label IS NOT NULL),
+    sums AS (SELECT run_id, c, count(*) OVER w AS filed, count(*) FILTER (WHERE good) OVER w AS correct
+             FROM sure WINDOW w AS (PARTITION BY run_id ORDER BY c DESC RANGE UNBOUNDED PRECEDING)),
+    best AS (SELECT run_id, count(*) AS rows, min(c) FILTER (WHERE 20 * correct >= 19 * filed) AS threshold FROM sums GROUP BY run_id)
+SELECT DISTINCT b.run_id, rows, threshold, coalesce(filed, 0) AS filed, coalesce(correct, 0) AS correct, coalesce(filed, 0) / rows AS filed_share
+FROM best b LEFT JOIN sums s ON s.run_id = b.run_id AND c = threshold
+"""
+
 CONFUSION_MATRIX_SQL = f"""
 WITH {_SCORED_SQL}
 SELECT run_id, label, prediction, count(*) AS rows FROM pred WHERE label IS NOT NULL GROUP BY ALL

@@ -11,9 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.text import ENCODE_STEPS, clean_pipeline, word_tokens
 from vitrine.operators import catalog as cat
 from vitrine.operators import splits as sp
-from vitrine.session import run_dir
+from vitrine.operators.graph import connected_components
+from vitrine.session import materialize, run_dir
 from vitrine.sources import tables
 from vitrine.sources.files import publish_parquet
 
@@ -32,6 +34,28 @@ def ratio_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return spark.read.parquet(path).select("id", "split", "position")
 
 
+def leak_free_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Assign every catalog key to a split so that listings of one product, photo or text stay together; write and return it.
+
+    Keys are linked when their kept rows share the product, the photo or the tokens of a text that has any. Links
+    form groups over chains of any length, each named by its smallest key.
+    """
+    listings = tables.listings(spark, root)
+    kept = cat.kept_listings(listings)
+    tokens = word_tokens(clean_pipeline(cat.catalog_text(F.col("designation"), F.col("description")), ENCODE_STEPS))
+    text = F.when(F.size(tokens) > 0, F.sha2(F.array_join(tokens, " "), 256))
+    shared = {"product": F.col("productid").cast("string"), "photo": F.col("imageid").cast("string"), "text": text}
+    traits = kept.select(F.col("row_key").alias("id"), F.explode(F.create_map(*[c for k, v in shared.items() for c in (F.lit(k), v)])).alias("kind", "trait"))
+    traits = materialize(spark, traits.where("trait IS NOT NULL"), "shared_traits")
+    # every key is tied to the smallest one with the same trait, so a trait of many keys gives one link a key
+    first = traits.groupBy("kind", "trait").agg(F.min("id").alias("first"))
+    groups = connected_components(traits.join(first, ["kind", "trait"]).select(F.col("id").alias("a"), F.col("first").alias("b")))
+    keys = cat.catalog_keys(listings, tables.listing_labels(spark, root))
+    grouped = keys.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("component", "id").alias("group_id"))
+    return materialize(spark, sp.grouped_split(materialize(spark, grouped, "linked_keys"), seed), "leak_free_split", partition_by=["split"]).select(
+        "id", "group_id", "split")
+
+
 def seeded_shuffle(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """A reproducible permutation of the train keys, independent of the split's own order."""
     train = catalog_split(spark, root, seed).where(F.col("split") == "train").select("id")

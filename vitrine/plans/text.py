@@ -160,6 +160,28 @@ def vocabulary_growth(spark: SparkSession, root: str, seed: int = 42) -> DataFra
     return out.withColumn("unknown_share", F.when(F.col("tokens") > 0, F.col("unknown") / F.col("tokens")))
 
 
+def code_keywords(spark: SparkSession, root: str, most: int = 20) -> DataFrame:
+    """The ``most`` words of each type code that set its listings apart from all others.
+
+    A word's score is the share of the code's listings that have it minus the share among all other listings. Stop words,
+    elisions and tokens without a letter don't count. Words are counted per code first, so later steps see a word at
+    most once a code.
+    """
+    codes = cat.key_codes(tables.listing_labels(spark, root)).where("prdtypecode IS NOT NULL").withColumnRenamed("row_key", "id")
+    coded = materialize(spark, word_tokenize(spark, root).join(codes, "id").select("prdtypecode", F.array_distinct("tokens").alias("tokens")), "coded_words")
+    stop = tables.stop_words(spark, root).select(F.lower("word").alias("word")).distinct()
+    words = coded.select("prdtypecode", F.explode("tokens").alias("word")).where(F.col("word").rlike(r"\p{L}") & ~F.col("word").rlike("['\u2019]$"))
+    counts = words.groupBy("prdtypecode", "word").agg(F.count(F.lit(1)).alias("with_word")).join(stop, "word", "left_anti")
+    sizes = coded.groupBy("prdtypecode").agg(F.count(F.lit(1)).alias("size"))
+    sizes = cat.with_scalars(sizes, sizes.agg(F.sum("size").alias("all")))
+    elsewhere = F.sum("with_word").over(Window.partitionBy("word")) - F.col("with_word")
+    other = F.when(F.col("all") > F.col("size"), F.col("elsewhere") / (F.col("all") - F.col("size"))).otherwise(0.0)
+    scores = counts.withColumn("elsewhere", elsewhere).join(sizes, "prdtypecode").withColumn(
+        "score", F.round(F.col("with_word") / F.col("size") - other, 9)).where("score > 0")
+    rank = F.row_number().over(Window.partitionBy("prdtypecode").orderBy(F.desc("score"), "word"))
+    return scores.withColumn("rank", rank).where(F.col("rank") <= most).select("prdtypecode", "rank", "word", "with_word", "score")
+
+
 def encode_deliveries(spark: SparkSession, root: str, vocab_path: str, since: dt.datetime) -> DataFrame:
     """``id, token_ids, unknown`` of listings first delivered at or after ``since``, by the vocabulary saved in a ``vocab.json``.
 
