@@ -3,8 +3,9 @@
 Spark's checkpointed state store keeps, per (run, metric, step), the latest logged value (ties: the
 larger value, NaN largest), so re-logged and late rows replace what they should and copies change
 nothing. Each micro-batch writes the changed entries to a folder named after the batch id (replaced if
-the batch is replayed after a restart), then recomputes the summary of the runs it touched from the
-whole clean log and writes it under the same batch id. Readers take each run's newest summary.
+the batch is replayed after a restart), then recomputes the summary of the runs it touched and writes
+it under the same batch id. The clean log is partitioned by a hash of the run, so a batch reads only the
+parts that hold its runs. Readers take each run's newest summary.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from vitrine.sources import tables
 
 CLEAN = "clean_log"
 SUMMARY = "summary"
+#: Parts of the clean log.
+PARTS = 256
+CLEAN_LOG = "run_id string, key string, step int, value double, logged_at timestamp, batch_id long, part int"
 
 
 def monitor_summary(clean: DataFrame) -> DataFrame:
@@ -32,8 +36,12 @@ def monitor_summary(clean: DataFrame) -> DataFrame:
     return out.select("run_id", "last_step", "best_val_loss", F.col("stop_step").cast("int"), status.alias("status"))
 
 
-def _latest_clean(spark: SparkSession, target: str) -> DataFrame:
-    log = spark.read.parquet(os.path.join(target, CLEAN))
+def _touched_runs(spark: SparkSession, target: str, batch: str) -> DataFrame:
+    """The newest clean entries of all runs that have entries in ``batch``."""
+    log = spark.read.schema(CLEAN_LOG).parquet(os.path.join(target, CLEAN))
+    touched = spark.read.schema(CLEAN_LOG).parquet(os.path.join(target, CLEAN, batch)).select("part", "run_id").distinct()
+    parts = [row.part for row in touched.select("part").distinct().collect()]  # PARTS at most
+    log = log.where(F.col("part").isin(parts)).join(touched.select("run_id"), "run_id", "left_semi")
     newest = log.groupBy("run_id", "key", "step").agg(F.max_by(F.struct("value", "logged_at"), "batch_id").alias("r"))
     return newest.select("run_id", "key", "step", F.col("r.value").alias("value"), F.col("r.logged_at").alias("logged_at"))
 
@@ -48,11 +56,10 @@ def run_monitor(spark: SparkSession, source_glob: str, target: str, max_files_pe
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         name = f"batch={batch_id:012d}"
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            os.path.join(target, CLEAN, name))
-        touched = batch.select("run_id").distinct()
-        clean = _latest_clean(spark, target).join(touched, "run_id", "left_semi")
-        monitor_summary(clean).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        part = F.pmod(F.xxhash64("run_id"), F.lit(PARTS)).cast("int")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("part", part).repartition("part").write.mode(
+            "overwrite").partitionBy("part").parquet(os.path.join(target, CLEAN, name))
+        monitor_summary(_touched_runs(spark, target, name)).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             os.path.join(target, SUMMARY, name))
 
     query = (changed.writeStream.outputMode("update")
