@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -61,3 +62,15 @@ def test_metric_monitor_equals_batch(spark, odd):
     got = sorted(ms.read_monitor(spark, target).collect())
     want = sorted(ms.monitor_summary(hist.clean_history(metrics)).collect())
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
+
+def test_a_batch_reads_only_the_parts_of_its_runs(spark, tmp_path):
+    clock = dt.datetime(2026, 1, 1)
+    for number, run in enumerate(["a", "b"]):
+        rows = [(run, "val_loss", step, 1.0 / (step + 1), clock) for step in range(3)]
+        spark.createDataFrame(rows, tables.RUN_METRICS).coalesce(1).write.parquet(str(tmp_path / "log" / str(number)))
+        ms.run_monitor(spark, str(tmp_path / "log" / "*" / "*.parquet"), str(tmp_path / "out"))
+    last = ms._touched_runs(spark, str(tmp_path / "out"), f"batch={1:012d}")
+    assert {r.run_id for r in last.select("run_id").collect()} == {"b"}
+    assert "PartitionFilters: [isnotnull(part#" in last._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r)[:2] for r in ms.read_monitor(spark, str(tmp_path / "out")).collect()} == {("a", 2), ("b", 2)}
