@@ -95,6 +95,20 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(pages.limit(0), folder + "-none"), folder).count() == 0
 
 
+def test_shards_hold_equal_bytes_and_roll_over(spark, tmp_path):
+    # letters at random hardly compress; one id lies far off and some rows have none
+    ids = [*range(150), 10**15, *[None] * 50]
+    body = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(12_000)), lambda i: F.sha2(F.concat_ws("-", "n", i).cast("binary"), 256)), "")
+    pages = spark.createDataFrame(list(enumerate(ids)), "n int, page_id long").repartition(8).select("page_id", F.lit(None).cast("string").alias("url"), body.alias("html"))
+    folder = f"{shared_dir(spark)}/{tmp_path.name}".replace("file:/", "file:///", 1)
+    files = warc.write_archives(pages, folder).collect()
+    shards = Counter(f.file.split("-")[1] for f in files)
+    records = {shard: sum(f.records for f in files if f.file.split("-")[1] == shard) for shard in shards}
+    # 768,500 bytes a page and 64 MB a shard
+    assert sorted(records.values()) == [26, 87, 88] and min(shards.values()) > 1
+    assert sum(f.records for f in files) == len(ids) and max(f.bytes for f in files) < 10 << 20
+
+
 def test_archives_of_pages_crawled_again(spark, tmp_path):
     a, b, c = (letter * 200 for letter in "abc")
     rows = [(1, None, a), (2, None, b), (3, None, a), (3, None, b), (3, None, c), (3, None, c), (4, None, c)]

@@ -1,7 +1,7 @@
 """Deterministic WARC archives of web pages, written in shards and read back.
 
-Pages are dealt to shards by ranges of page_id, holding about equal bytes, and sorted within them, so the same pages give the same
-files. A shard rolls over to a new file when the compressed size is reached. Files are written under a temporary
+Pages are dealt to shards by ranges of page_id, holding equal bytes, and sorted within them, so the same pages give the same
+files. Each shard is written by a task of its own and rolls over to a new file when the compressed size is reached. Files are written under a temporary
 name and renamed when complete; the manifest, written last, names the files that count. A task that runs again
 writes the same files again.
 """
@@ -18,38 +18,40 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators.ranking import bucketize, dense_positions, hash_bucket, quantile_bucketizer
 from vitrine.session import materialize, shared_dir
 from vitrine.sources.tables import read_table
 
-#: Equal ranges of page_id whose bytes are counted to cut shards; the bound of a broadcast table.
-CELLS = 1 << 14
+#: Bytes that a record has besides its payload, about.
+HEADER = 500
 MANIFEST = "file string, records long, bytes long, first_page string, last_page string"
 
 
-def first_copies(pages: DataFrame, least: int = 100) -> DataFrame:
+def first_copies(payloads: DataFrame, least: int = 100) -> DataFrame:
     """(page_id, digest, refers_to) of the payloads of at least `least` bytes that a page with a smaller id has too.
 
     A page may have several payloads, so a copy is named by both its page and its digest.
     """
-    long = pages.select("page_id", "digest", F.octet_length("payload").alias("size")).where(F.col("size") >= least)
+    long = payloads.where(F.col("size") >= least)
     firsts = long.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return long.join(firsts.select("digest", "refers_to"), "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
+    return long.join(firsts.select("digest", "refers_to"), "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to")
 
 
-def with_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """Add `shard`: consecutive ranges of page_id, each with about `shard_bytes` of payload; null ids go to the first."""
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // CELLS))
-    cell = F.coalesce(F.floor((F.col("page_id") - (low or 0)) / width), F.lit(0)).cast("int")
-    sizes, shards, total = pages.groupBy(cell.alias("cell")).agg(F.sum(F.octet_length("payload") + 500).alias("size")), [], 0
-    for r in sizes.orderBy("cell").collect():
-        shards.append((r.cell, total // shard_bytes))
-        total += r["size"]
-    table = F.broadcast(pages.sparkSession.createDataFrame(shards, "cell int, shard long"))
-    return pages.withColumn("cell", cell).join(table, "cell").drop("cell")
+def with_shards(payloads: DataFrame, shard_bytes: int) -> DataFrame:
+    """(page_id, digest, shard) of each payload: the shard in which its first byte falls, in order of page_id, null last.
+
+    `payloads` has one row for each payload of a page: its size and how many records have it. The running sum of
+    bytes is exact, so the same pages give the same shards.
+    """
+    sized = payloads.withColumn("bytes", F.col("records") * (F.col("size") + HEADER))
+    ranges = bucketize(sized, "page_id", quantile_bucketizer(sized, "page_id"), "range")
+    # rows without an id are one range, so their digests divide it
+    within = F.when(F.col("page_id").isNull(), hash_bucket(F.col("digest"), 3)).otherwise(0)
+    placed = dense_positions(ranges, [F.col("page_id").asc_nulls_last(), F.col("digest")], [F.coalesce("range", F.lit(2**31 - 1)), within], name="start", weight="bytes")
+    return placed.select("page_id", "digest", F.floor(F.col("start") / shard_bytes).cast("int").alias("shard"))
 
 
-def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 16 << 20, file_bytes: int = 64 << 20, captured: str = "1970-01-01T00:00:00Z") -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 64 << 20, file_bytes: int = 8 << 20, captured: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write one record per row of `pages` (page_id, url, html) below `folder`, a new folder on shared storage; return the manifest.
 
     Of equal payloads of at least 100 bytes, the one with the smallest page_id is a response and the others revisit
@@ -57,9 +59,13 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 16 << 20, f
     """
     spark = pages.sparkSession
     payload = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn("digest", F.sha2("payload", 256))
-    copies = materialize(spark, first_copies(payload), "revisits")
-    sharded = with_shards(payload.join(copies, ["page_id", "digest"], "left"), shard_bytes)
-    ordered = sharded.select("shard", "page_id", "url", "refers_to", "digest", "payload")
+    sizes = payload.groupBy("page_id", "digest").agg(F.max(F.octet_length("payload")).alias("size"), F.count(F.lit(1)).alias("records"))
+    payloads = materialize(spark, sizes, "payloads")
+    places = with_shards(payloads, shard_bytes).join(first_copies(payloads), ["page_id", "digest"], "left")
+    places = materialize(spark, places.withColumnsRenamed({"page_id": "__page", "digest": "__digest"}), "places")
+    shards = (places.agg(F.max("shard")).first()[0] or 0) + 1
+    placed = payload.join(places, F.col("page_id").eqNullSafe(F.col("__page")) & (F.col("digest") == F.col("__digest")))
+    ordered = placed.select("shard", "page_id", "url", "refers_to", "digest", "payload").repartitionById(shards, "shard")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, out = [], None
@@ -75,7 +81,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 16 << 20, f
             done.append(out.close())
         yield pa.RecordBatch.from_pylist(done, pa.schema([("file", pa.string()), ("records", pa.int64()), ("bytes", pa.int64()), ("first_page", pa.string()), ("last_page", pa.string())]))
 
-    return materialize(spark, ordered.repartition("shard").sortWithinPartitions("shard", "page_id", "url", "digest").mapInArrow(write, MANIFEST), "manifest")
+    return materialize(spark, ordered.sortWithinPartitions("shard", "page_id", "url", "digest").mapInArrow(write, MANIFEST), "manifest")
 
 
 class _File:
