@@ -35,6 +35,24 @@ def test_edited_copies_match_brute_force(docs, words, length):
     assert found == exact_components(rows, length, 80)
 
 
+def test_links_among_texts_that_are_only_alike(docs, words):
+    # all share a passage; some pairs and a family are linked beyond it, but not to the rest
+    shared, rows = words(100, 1), []
+    for i in range(60):
+        own = words(90, 100 + i // 2 if i < 20 else 100 + i).split()
+        own[i % 5] = f"new{i}"
+        rows.append((i, f"{shared} {' '.join(own)}"))
+    rows += [(100 + i, f"{shared} {words(60, 7)} {words(6, 500 + i)}") for i in range(40)]
+    table, exact = docs(rows), exact_components(rows, 2, 80)
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table, 2).collect()} == exact
+    assert len(set(exact.values())) == 51
+    # even if all texts are one group of candidates
+    spark, kind = table.sparkSession, "doc_id long, pivot long"
+    compared = near_duplicates.compare_with_pivots(spark.createDataFrame([(i, 30) for i, _ in rows], kind), table, 2, 80)
+    found = dict(connected_components(near_duplicates.link_outsiders(compared, 80)).collect())
+    assert {i: found.get(i, i) for i, _ in rows} == exact
+
+
 def test_odd_rows(docs, odd_rows):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs([*odd_rows, (None, "word")]), 2).collect()}
     assert found[1] == (0, 1) and found[2] == (0, 2) and found[3] == (0, 3)

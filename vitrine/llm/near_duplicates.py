@@ -6,8 +6,9 @@
    one class and take part once.
 3. Verification: candidates that hang together form a group with its most central document as pivot, and each
    member is compared with the pivot on full sets. Members that aren't linked to it (outsiders) can only be linked to a
-   document that shares part of their difference to the pivot. Those are found by an index of the differences, in
-   blocks of bounded size. So a large group of copies costs one comparison a document and none of its pairs is listed.
+   document that shares one of the rarest shingles of their difference to the pivot. Documents that hang together by such
+   shingles are compared through an index of them, in blocks of bounded size. So a large group of copies costs one
+   comparison a document, documents that are merely alike cost none, and no pair is listed without need.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
 #: Shingles that an index block of differences holds, about.
 BLOCK = 2_000_000
+#: Counters by which rare shingles are told from frequent ones; several shingles may share one.
+COUNTERS = 1 << 16
 
 
 def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
@@ -113,52 +116,104 @@ def _similar(sizes, difference, percent: int):
     return (100 - percent) * sizes >= (100 + percent) * difference
 
 
+def rare_differences(compared: DataFrame, percent: int) -> DataFrame:
+    """`compared` with `rare`: the rarest items of each difference, as many as two linked documents need to share one.
+
+    A link leaves at most (100 - percent) / percent of a document's size outside of what both differences have in common.
+    So one item more, in an order that is the same for all documents, holds the first common item. The order goes
+    by counters that items share; it is right whatever they hold, and a fixed number of them is sent to the tasks.
+    """
+    counter = lambda item: F.pmod(item, F.lit(COUNTERS)).cast("int")
+    counts = compared.select(F.explode("difference").alias("item")).groupBy(counter(F.col("item")).alias("counter")).count()
+    table = np.zeros(COUNTERS, np.int64)
+    for counted in counts.collect():
+        table[counted["counter"]] = counted["count"]
+    shared = compared.sparkSession.sparkContext.broadcast(table)
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = []
+            for size, difference in zip(batch.column("size").to_pylist(), batch.column("difference"), strict=True):
+                items = difference.values.to_numpy()
+                order = np.lexsort((items, shared.value[items % COUNTERS]))
+                rare.append(items[order[: (100 - percent) * size // percent + 1]])
+            yield batch.append_column("rare", pa.array(rare, pa.list_(pa.int64())))
+
+    kind = compared.schema["doc_id"].dataType.simpleString()
+    return compared.select("pivot", "doc_id", "size", "difference", "linked").mapInArrow(choose, f"pivot {kind}, doc_id {kind}, size int, difference array<long>, linked boolean, rare array<long>")
+
+
 def link_outsiders(compared: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) that connect each outsider with what it is linked to in its group, apart from the pivot.
 
     An outsider and its partner differ by less than the sum of their differences to the pivot, so these overlap.
     """
-    stats = compared.groupBy("pivot").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.size("difference")).alias("items"), F.sum(F.when(~F.col("linked"), F.size("difference")).otherwise(0)).alias("outside")
-    ).where("n > 1 AND outside > 0")
-    blocks = stats.select("pivot", F.ceil(F.col("items") / BLOCK).cast("int").alias("all_blocks"), F.ceil(F.col("outside") / BLOCK).cast("int").alias("out_blocks"))
-    rows = compared.join(blocks, "pivot")
+    spark = compared.sparkSession
+    with_outsiders = compared.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("linked")).alias("outsiders")).where("n > 1 AND outsiders > 0")
+    chosen = materialize(spark, rare_differences(compared.join(with_outsiders.select("pivot"), "pivot", "left_semi"), percent), "differences")
+    items = chosen.select("pivot", "doc_id", "linked", F.explode("rare").alias("item"))
+    meeting = items.groupBy("pivot", "item").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n"), F.bool_and("linked").alias("known")).where("n > 1 AND NOT known")
+    ties = items.join(meeting.select("pivot", "item", "hub"), ["pivot", "item"]).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    together = connected_components(ties).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    rows = materialize(spark, chosen.drop("pivot").join(together, "doc_id"), "families")
+    held = F.size("difference")
+    stats = rows.groupBy("family").agg(F.sum(held).alias("items"), F.sum(F.when(~F.col("linked"), held).otherwise(0)).alias("outside"))
+    blocks = stats.select("family", F.ceil(F.col("items") / BLOCK).cast("int").alias("all_blocks"), F.ceil(F.col("outside") / BLOCK).cast("int").alias("out_blocks"))
+    rows = rows.join(blocks, "family")
     block = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
     every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
-    indexed = rows.select("pivot", "doc_id", "size", "difference", "linked", block("all_blocks").alias("i"), F.explode(every("out_blocks")).alias("j"), F.lit(False).alias("asks"))
-    asking = rows.where("NOT linked").select("pivot", "doc_id", "size", "difference", "linked", F.explode(every("all_blocks")).alias("i"), block("out_blocks").alias("j"), F.lit(True).alias("asks"))
+    columns = ["family", "doc_id", "size", "difference", "rare", "linked"]
+    indexed = rows.select(*columns, block("all_blocks").alias("i"), F.explode(every("out_blocks")).alias("j"), F.lit(False).alias("asks"))
+    asking = rows.where("NOT linked").select(*columns, F.explode(every("all_blocks")).alias("i"), block("out_blocks").alias("j"), F.lit(True).alias("asks"))
 
     def match(table: pa.Table) -> pa.Table:
-        asks = np.asarray(table["asks"].to_pylist(), bool)
-        names, sizes = table["doc_id"].combine_chunks(), table["size"].to_numpy()
-        lists = table["difference"].combine_chunks()
-        counts, items = np.asarray(lists.value_lengths()), np.asarray(lists.flatten())
-        starts = np.concatenate([[0], np.cumsum(counts)])
-        own = np.flatnonzero(~asks)
-        owner = np.repeat(np.arange(len(asks)), counts)
+        asks, linked = (np.asarray(table[name].to_pylist(), bool) for name in ("asks", "linked"))
+        names, sizes = table["doc_id"].combine_chunks(), table["size"].to_numpy().astype(np.int64)
+        (starts, items), (rare_starts, rare) = (_lists(table[name]) for name in ("difference", "rare"))
+        counts = np.diff(starts)
+        owner = np.repeat(np.arange(len(asks)), np.diff(rare_starts))
         inside = ~asks[owner]
-        order = np.argsort(items[inside], kind="stable")
-        index, owner = items[inside][order], owner[inside][order]
-        linked = np.asarray(table["linked"].to_pylist(), bool)
-        ids = names.to_numpy(zero_copy_only=False)
-        edges = []
-        # documents linked to the pivot are connected already, so one of them stands for all
-        label = np.where(linked, -1, np.arange(len(asks)))
-        for x in np.flatnonzero(asks):
-            mine = items[starts[x] : starts[x + 1]]
-            low, high = np.searchsorted(index, mine), np.searchsorted(index, mine, "right")
-            spans = high - low
-            hits = owner[np.repeat(low - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())]
-            common = np.bincount(hits, minlength=len(asks))[own]
-            found = own[(common > 0) & (ids[own] != ids[x]) & _similar(sizes[own] + sizes[x], counts[own] + counts[x] - 2 * common, percent)]
-            of, at = np.unique(label[found], return_index=True)
-            edges += [(ids[x], ids[y]) for y in found[at]]
-            if len(of) > 1:
-                label[np.isin(label, of)] = of[0]
+        order = np.argsort(rare[inside], kind="stable")
+        owner, (index, first) = owner[inside][order], np.unique(rare[inside][order], return_index=True)
+        last = np.append(first[1:], len(owner))
+        # documents known to be connected share a label, and one link to any of them is enough; those linked to the pivot are
+        ids, doc = np.unique(names.to_numpy(zero_copy_only=False), return_inverse=True)
+        labels = np.arange(len(ids))
+        labels[doc[linked]] = -1
+        edges, read, settled = [], 0, np.full(len(index), -2)
+        for x in np.flatnonzero(asks & (len(index) > 0)):
+            wanted = rare[rare_starts[x] : rare_starts[x + 1]]
+            mine = np.minimum(np.searchsorted(index, wanted), len(index) - 1)
+            mine = mine[index[mine] == wanted]
+            mine = mine[settled[mine] != labels[doc[x]]]
+            spans = last[mine] - first[mine]
+            near = np.unique(owner[np.repeat(first[mine] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())])
+            own, joined = np.sort(items[starts[x] : starts[x + 1]]), {labels[doc[x]]}
+            for y in near[labels[doc[near]] != labels[doc[x]]]:
+                if labels[doc[y]] in joined:
+                    continue
+                theirs = items[starts[y] : starts[y + 1]]
+                common = (own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs).sum()
+                if _similar(sizes[x] + sizes[y], counts[x] + counts[y] - 2 * common, percent):
+                    joined.add(labels[doc[y]])
+                    edges.append((ids[doc[x]], ids[doc[y]]))
+            if len(joined) > 1:
+                labels[np.isin(labels, list(joined))] = min(joined)
+            read += spans.sum()
+            if read > 4 * len(owner):
+                # an item whose documents are all connected has nothing more to tell them
+                low, high = (pick.reduceat(labels[doc[owner]], first) for pick in (np.minimum, np.maximum))
+                read, settled = 0, np.where(low == high, low, -2)
         return pa.table({"a": pa.array([a for a, _ in edges], names.type), "b": pa.array([b for _, b in edges], names.type)})
 
     kind = compared.schema["doc_id"].dataType.simpleString()
-    return indexed.unionByName(asking).groupBy("pivot", "i", "j").applyInArrow(match, f"a {kind}, b {kind}")
+    return indexed.unionByName(asking).groupBy("family", "i", "j").applyInArrow(match, f"a {kind}, b {kind}")
+
+
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each list starts (one more entry than lists), and the values of all lists on end."""
+    lists = column.combine_chunks()
+    return np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths()))]), np.asarray(lists.flatten())
 
 
 def grouped(docs: DataFrame, length: int, percent: int) -> DataFrame:
