@@ -24,6 +24,8 @@ from vitrine.sources.tables import read_table
 
 #: Bytes that a record has besides its payload, about.
 HEADER = 500
+#: Most shards of an archive; beyond that they grow, and a shard has more files.
+SHARDS = 1 << 16
 MANIFEST = "file string, records long, bytes long, first_page string, last_page string"
 
 
@@ -37,18 +39,25 @@ def first_copies(payloads: DataFrame, least: int = 100) -> DataFrame:
     return long.join(firsts.select("digest", "refers_to"), "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to")
 
 
-def with_shards(payloads: DataFrame, shard_bytes: int) -> DataFrame:
-    """(page_id, digest, shard) of each payload: the shard in which its first byte falls, in order of page_id, null last.
+def with_shards(pages: DataFrame, payloads: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add `shard`, from 0: the one in which a payload's first byte falls, in order of page_id, null last, and digest.
 
     `payloads` has one row for each payload of a page: its size and how many records have it. The running sum of
-    bytes is exact, so the same pages give the same shards.
+    bytes is exact, so the same pages give the same shards. Only these narrow rows are put in order; the pages look up
+    where the shards of their range of ids begin, in a table with a row for each range and at most `SHARDS` beginnings more.
     """
     sized = payloads.withColumn("bytes", F.col("records") * (F.col("size") + HEADER))
-    ranges = bucketize(sized, "page_id", quantile_bucketizer(sized, "page_id"), "range")
+    width = max(shard_bytes, -(-(sized.agg(F.sum("bytes")).first()[0] or 0) // SHARDS))
+    splits = quantile_bucketizer(sized, "page_id")
+    in_range = lambda rows: bucketize(rows, "page_id", splits, "range").withColumn("range", F.coalesce("range", F.lit(2**31 - 1)))
     # rows without an id are one range, so their digests divide it
     within = F.when(F.col("page_id").isNull(), hash_bucket(F.col("digest"), 3)).otherwise(0)
-    placed = dense_positions(ranges, [F.col("page_id").asc_nulls_last(), F.col("digest")], [F.coalesce("range", F.lit(2**31 - 1)), within], name="start", weight="bytes")
-    return placed.select("page_id", "digest", F.floor(F.col("start") / shard_bytes).cast("int").alias("shard"))
+    key = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "digest")
+    placed = dense_positions(in_range(sized), [F.col("page_id").asc_nulls_last(), F.col("digest")], [F.col("range"), within], name="start", weight="bytes")
+    begins = placed.groupBy("range", F.floor(F.col("start") / width).cast("int").alias("shard")).agg(F.min(key).alias("key"))
+    table = materialize(pages.sparkSession, begins.groupBy("range").agg(F.collect_list(F.struct("key", "shard")).alias("begins")), "shards")
+    begun = F.filter("begins", lambda begin: begin["key"] <= key)
+    return in_range(pages).join(F.broadcast(table), "range").withColumn("shard", F.array_max(F.transform(begun, lambda begin: begin["shard"]))).drop("range", "begins")
 
 
 def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 64 << 20, file_bytes: int = 8 << 20, captured: str = "1970-01-01T00:00:00Z") -> DataFrame:
@@ -61,11 +70,10 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 64 << 20, f
     payload = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn("digest", F.sha2("payload", 256))
     sizes = payload.groupBy("page_id", "digest").agg(F.max(F.octet_length("payload")).alias("size"), F.count(F.lit(1)).alias("records"))
     payloads = materialize(spark, sizes, "payloads")
-    places = with_shards(payloads, shard_bytes).join(first_copies(payloads), ["page_id", "digest"], "left")
-    places = materialize(spark, places.withColumnsRenamed({"page_id": "__page", "digest": "__digest"}), "places")
-    shards = (places.agg(F.max("shard")).first()[0] or 0) + 1
-    placed = payload.join(places, F.col("page_id").eqNullSafe(F.col("__page")) & (F.col("digest") == F.col("__digest")))
-    ordered = placed.select("shard", "page_id", "url", "refers_to", "digest", "payload").repartitionById(shards, "shard")
+    copies = materialize(spark, first_copies(payloads), "revisits")
+    placed = with_shards(payload.join(copies, ["page_id", "digest"], "left"), payloads, shard_bytes)
+    total = payloads.agg(F.sum(F.col("records") * (F.col("size") + HEADER))).first()[0] or 0
+    ordered = placed.select("shard", "page_id", "url", "refers_to", "digest", "payload").repartitionById(min(SHARDS, total // shard_bytes + 1), "shard")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, out = [], None
