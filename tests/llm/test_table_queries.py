@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from vitrine.llm import secrets, warc
+from vitrine.llm import mixing, secrets, warc
 from vitrine.sources.tables import read_table
 
 FOLDER = "sf0.001"
@@ -47,3 +47,25 @@ def test_document_secrets(spark, root):
         expected[doc.doc_id] = (*counts, sha256(",".join(name for *_, name in sorted(spans))))
     found = secrets.document_secrets(spark, root).select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
     assert {r[0]: tuple(r[1:]) for r in found.collect()} == expected
+
+
+def test_mixed_documents(spark, root):
+    docs = {d.doc_id: (d.source, len(re.findall(r"[^\x20\x09-\x0D]+", d.text or ""))) for d in read_table(spark, root, "documents").collect()}
+    sizes = {}
+    for source, size in docs.values():
+        sizes[source] = sizes.get(source, 0) + size
+    # weights 5, 2, 1 by name; a source above three times its size leaves the excess to the others
+    weights = {source: (5, 2, 1)[i % 3] for i, source in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    targets, free = {}, set(sizes)
+    while free:
+        share = (sum(sizes.values()) - sum(targets.values())) / sum(weights[s] for s in free)
+        full = {s for s in free if weights[s] * share > 3 * sizes[s]}
+        targets |= {s: 3 * sizes[s] if full else weights[s] * share for s in full or free}
+        free -= full or free
+    found, taken = mixing.mixed_documents(spark, root).collect(), dict.fromkeys(sizes, 0)
+    assert len(found) == len(docs)
+    for row in found:
+        source, size = docs[row.doc_id]
+        assert (row["size"], row.source_size) == (size, sizes[source]) and row.target == pytest.approx(targets[source]) and row.taken <= 3 * size
+        taken[source] += row.taken
+    assert all(abs(taken[s] - targets[s]) <= 1 for s in sizes)
