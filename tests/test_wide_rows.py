@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import tracemalloc
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from vitrine.operators import subwords as sw
-from vitrine.session import materialize
+from vitrine.operators.images import LARGE_ROWS
+from vitrine.session import materialize, small_files
 
 
 def test_encoded_texts_stay_compact(spark):
@@ -28,3 +31,20 @@ def test_rows_are_not_sorted_by_folder(spark):
     plans = spark._jsparkSession.sharedState().statusStore().executionsList()
     written = [p for p in (plans.apply(i).physicalPlanDescription() for i in range(plans.size())) if "unsorted_rows" in p]
     assert written and not any("Sort" in p for p in written)
+
+
+def test_groups_of_large_rows_stay_small_unpacked(spark, tmp_path):
+    """Made-up rows that pack very well, so a group's packed size says nothing about its rows."""
+    rows = spark.range(0, 450, 1, 1).selectExpr("id", "cast(repeat('x', 100000) AS binary) AS pixels")
+    rows.write.options(**LARGE_ROWS).parquet(str(tmp_path / "rows"))
+    found = [pq.ParquetFile(f).metadata for f in glob.glob(str(tmp_path / "rows" / "*.parquet"))]
+    groups = [m.row_group(i) for m in found for i in range(m.num_row_groups)]
+    assert sum(g.num_rows for g in groups) == 450 and max(g.num_rows for g in groups) <= 100
+    assert {g.column(1).compression for g in groups} == {"ZSTD"}
+
+
+def test_a_task_reads_many_small_files(spark, tmp_path):
+    for i in range(300):
+        (tmp_path / f"{i}.txt").write_text("made up")
+    with small_files(spark):
+        assert spark.read.format("binaryFile").load(str(tmp_path)).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
