@@ -13,7 +13,7 @@ from vitrine.llm.language import keep_identified, learn_profiles
 from vitrine.llm.mixing import mix_texts
 from vitrine.llm.near_duplicates import without_near_duplicates
 from vitrine.llm.secrets import without_secrets
-from vitrine.session import materialize
+from vitrine.session import materialize, small_transfers
 from vitrine.sources.tables import read_table
 
 
@@ -55,5 +55,6 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the table `documents` below `root`."""
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
-        docs = materialize(spark, stage(spark, docs, root), name.replace(" ", "-"))
+        with small_transfers(spark):
+            docs = materialize(spark, stage(spark, docs, root), name.replace(" ", "-"))
     return docs

@@ -43,9 +43,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body[starts[0] : starts[-1]], starts - starts[0]
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `size` bytes of text, so that memory doesn't follow the batch size.
 
+    Arrays over a batch's bytes and words take tens of times its size, in every Python worker of an executor.
+
     A text is never split: one that is longer makes a batch of its own.
     """
     for batch in batches:
