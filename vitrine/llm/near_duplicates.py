@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.lookups import drop_known
 from vitrine.llm.words import Words, mix, shingles, small_batches
 from vitrine.operators.graph import connected_components
 from vitrine.session import materialize
@@ -250,7 +251,8 @@ def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80)
     """
     extra = grouped(docs, length, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__text"))
     extra = materialize(docs.sparkSession, extra.distinct(), "extra-copies")
-    return docs.join(extra, (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__text")), "left_anti")
+    same = (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__text"))
+    return drop_known(docs, extra, F.xxhash64("doc_id"), F.xxhash64("__id"), same)
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm.lookups import drop_known
 from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 
@@ -99,8 +100,8 @@ def _secrets(docs: DataFrame) -> DataFrame:
 
 def without_secrets(docs: DataFrame) -> DataFrame:
     """The rows of `docs` in whose text no secret is reported, with all their columns."""
-    found = _secrets(docs).select(F.col("document").alias("__found"))
-    return docs.join(found, _document() == F.col("__found"), "left_anti")
+    found = materialize(docs.sparkSession, _secrets(docs).select(F.col("document").alias("__found")), "secret-documents")
+    return drop_known(docs, found, F.xxhash64(_document()), F.xxhash64("__found"), _document() == F.col("__found"))
 
 
 def _spelled(spans: Column) -> Column:
