@@ -32,3 +32,19 @@ def test_odd_rows(docs, odd_rows):
     assert found[1] == found[2] == found[3] == (0, 0) and found[5] == (1, 0)
     assert found[6] == (60_000, 0) and found[7] == (60_000, 60_000) and found[10] == (2, 0)
     assert repeats.remove_repeats(docs(odd_rows).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("group", [1000, 1])
+def test_rows_that_share_an_id_or_have_none(docs, words, monkeypatch, group):
+    monkeypatch.setattr(repeats, "GROUP", group)
+    text, other = words(40, 1), words(40, 2)
+    rows = [(None, text), (None, text), (4, text), (4, text), (7, text), (7, other), (8, other), (9, None)]
+    found = sorted(((r.doc_id or 0, r.n_removed) for r in repeats.remove_repeats(docs(rows)).collect()))
+    assert found == [(0, 0), (0, 0), (4, 0), (4, 0), (7, 40), (7, 40), (8, 40), (9, 0)]
+
+
+def test_text_is_searched_for_shared_windows_once(docs, words):
+    suspects = repeats.suspect_text(docs([(i, words(40, i % 3)) for i in range(9)]), 13)
+    plan = repeats.repeated_windows(suspects, 13)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapGroupsInArrow") == 1
+    assert repeats.busy_reference_text(suspects, 13).isEmpty()

@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,53 +163,65 @@ class SuffixAutomaton:
         return out
 
 
-def reference_text(suspects: DataFrame, length: int) -> DataFrame:
-    """(shard, parts, part, doc_id, words): for each group, all text of its shard whose windows occur in two documents.
+def shared_windows(texts: pa.Table, length: int) -> pa.Table:
+    """(shard, parts, doc_id, last, window, words): the windows of a group's texts, by the smallest and largest document with them.
 
-    `doc_id` is the smallest document of the text. In a shard of one group, neighbouring windows stay together. Those of a shard
-    of several groups are first told apart by their hash, since they may repeat in another group only.
+    In a shard of one group, only windows of two documents are kept, and neighbours stay together. Those of a shard of several groups
+    are all told apart by their hash, since they may repeat in another group only.
+    """
+    table = texts.sort_by("doc_id").combine_chunks()
+    lists, ids = table["words"].combine_chunks(), table["doc_id"].to_numpy()
+    sizes, words = np.asarray(lists.value_lengths()), np.asarray(lists.flatten()).view(np.uint64)
+    counts = sizes - length + 1
+    text = np.repeat(np.arange(len(sizes)), counts)
+    at = np.arange(counts.sum()) + (length - 1) * text
+    hashes = words
+    for step in (1, 2, 4, length - 8):
+        hashes = mix(hashes[: len(hashes) - step] * np.uint64(31) + hashes[step:], step)
+    hashes = hashes[at]
+    head = np.unique(hashes, return_index=True)[1]
+    tail = len(hashes) - 1 - np.unique(hashes[::-1], return_index=True)[1]
+    if table["parts"][0].as_py() > 1:
+        begin, end, last = head, head, ids[text[tail]]
+    else:
+        head = np.sort(head[ids[text[head]] != ids[text[tail]]])
+        new = (np.diff(head, prepend=-2) > 1) | (np.diff(text[head], prepend=-1) > 0)
+        begin, end = head[new], head[np.append(new[1:], True)] if len(head) else head
+        last = ids[text[begin]]
+    runs = [words[a : b + length].view(np.int64) for a, b in zip(at[begin], at[end], strict=True)]
+    of = table.select(["shard", "parts", "doc_id"]).take(pa.array(text[begin]))
+    return of.append_column("last", pa.array(last)).append_column("window", pa.array(hashes[begin].view(np.int64))).append_column("words", pa.array(runs, pa.list_(pa.int64())))
+
+
+def busy_reference_text(suspects: DataFrame, length: int) -> DataFrame:
+    """(shard, parts, part, doc_id, words): for each group of a shard of several groups, all windows of the shard that occur in two documents.
+
+    `doc_id` is the smallest document of the window.
     """
-
-    def choose(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id").combine_chunks()
-        lists, ids = table["words"].combine_chunks(), table["doc_id"].to_numpy()
-        sizes, words = np.asarray(lists.value_lengths()), np.asarray(lists.flatten()).view(np.uint64)
-        counts = sizes - length + 1
-        text = np.repeat(np.arange(len(sizes)), counts)
-        at = np.arange(counts.sum()) + (length - 1) * text
-        hashes = words
-        for step in (1, 2, 4, length - 8):
-            hashes = mix(hashes[: len(hashes) - step] * np.uint64(31) + hashes[step:], step)
-        hashes = hashes[at]
-        head = np.unique(hashes, return_index=True)[1]
-        tail = len(hashes) - 1 - np.unique(hashes[::-1], return_index=True)[1]
-        if table["parts"][0].as_py() > 1:
-            begin, end, last = head, head, ids[text[tail]]
-        else:
-            head = np.sort(head[ids[text[head]] != ids[text[tail]]])
-            new = (np.diff(head, prepend=-2) > 1) | (np.diff(text[head], prepend=-1) > 0)
-            begin, end = head[new], head[np.append(new[1:], True)] if len(head) else head
-            last = ids[text[begin]]
-        runs = [words[a : b + length].view(np.int64) for a, b in zip(at[begin], at[end], strict=True)]
-        of = table.select(["shard", "parts", "doc_id"]).take(pa.array(text[begin]))
-        return of.append_column("last", pa.array(last)).append_column("window", pa.array(hashes[begin].view(np.int64))).append_column("words", pa.array(runs, pa.list_(pa.int64())))
-
     kind = suspects.schema["doc_id"].dataType.simpleString()
-    found = suspects.groupBy("shard", "parts", "part").applyInArrow(choose, f"shard long, parts int, doc_id {kind}, last {kind}, window long, words array<long>")
-    several = found.where("parts > 1").groupBy("shard", "parts", "window").agg(F.min("doc_id").alias("doc_id"), F.max("last").alias("last"), F.first("words").alias("words"))
+    found = suspects.where("parts > 1").groupBy("shard", "parts", "part").applyInArrow(
+        lambda texts: shared_windows(texts, length), f"shard long, parts int, doc_id {kind}, last {kind}, window long, words array<long>")
+    several = found.groupBy("shard", "parts", "window").agg(F.min("doc_id").alias("doc_id"), F.max("last").alias("last"), F.first("words").alias("words"))
     everywhere = several.where("doc_id < last").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    columns = ["shard", "parts", "part", "doc_id", "words"]
-    return found.where("parts = 1").withColumn("part", F.lit(0)).select(columns).unionByName(everywhere.select(columns))
+    return everywhere.select("shard", "parts", "part", "doc_id", "words")
 
 
 def repeated_windows(suspects: DataFrame, length: int) -> DataFrame:
-    """(doc_id, starts): the first words of the windows that also start in a smaller document."""
+    """(doc_id, starts): the first words of the windows that also start in a smaller document.
+
+    A shard of one group has all its text in one place, so its reference text is chosen there. Only busy shards are sent theirs.
+    """
 
     def match(texts: pa.Table, reference: pa.Table) -> pa.Table:
+        if len(texts) and texts["parts"][0].as_py() == 1:
+            reference = shared_windows(texts, length)
+        # a shard is named by its smallest document, which repeats no other
+        texts = texts.filter(pc.greater(texts["doc_id"], texts["shard"])) if len(reference) else texts.slice(0, 0)
         automaton = SuffixAutomaton()
-        for owner, words in zip(reference["doc_id"].to_pylist(), reference["words"], strict=True):
-            automaton.add(words.values.to_pylist(), owner)
-        automaton.finish()
+        if len(texts):
+            for owner, words in zip(reference["doc_id"].to_pylist(), reference["words"], strict=True):
+                automaton.add(words.values.to_pylist(), owner)
+            automaton.finish()
         found = []
         for doc, start, words in zip(texts["doc_id"].to_pylist(), texts["start"].to_pylist(), texts["words"], strict=True):
             owners = automaton.owners(words.values.to_pylist(), length)
@@ -217,7 +230,7 @@ def repeated_windows(suspects: DataFrame, length: int) -> DataFrame:
 
     kind = suspects.schema["doc_id"].dataType.simpleString()
     keys = ["shard", "parts", "part"]
-    found = suspects.groupBy(*keys).cogroup(reference_text(suspects, length).groupBy(*keys)).applyInArrow(match, f"doc_id {kind}, starts array<int>")
+    found = suspects.groupBy(*keys).cogroup(busy_reference_text(suspects, length).groupBy(*keys)).applyInArrow(match, f"doc_id {kind}, starts array<int>")
     return found.where(F.size("starts") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
