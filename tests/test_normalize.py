@@ -54,3 +54,24 @@ def test_unicode_letters_keep_accents(spark):
     lemmas = spark.createDataFrame([("télé", "tv")], "form string, lemma string")
     out = normalize_columns(df, ["designation"], stops, lemmas, letters="unicode").first()
     assert out.designation_norm == "tv été"
+
+
+def test_repeated_and_null_dictionary_words(spark):
+    # made-up listings and dictionaries for the test
+    df = spark.createDataFrame([(1, "le b a c d", None), (None, "a", "b"), (2, "le", "d le a")], "id long, designation string, description string")
+    stops = spark.createDataFrame([("le",), ("le",), (None,)], "word string")
+    lemmas = spark.createDataFrame([("a", "z"), ("a", "y"), ("b", None), (None, "x")], "form string, lemma string")
+    for words, expected in ((3, {1: ("b y z", ""), None: ("", ""), 2: ("", "d y z")}), (2, {1: ("b y", ""), None: ("", ""), 2: ("", "d y")})):
+        out = normalize_columns(df, ["designation", "description"], stops, lemmas, max_words=words)
+        assert {r.id: (r.designation_norm, r.description_norm) for r in out.collect()} == expected
+    none = normalize_columns(df, ["designation"], stops.limit(0), lemmas.limit(0)).where("id = 1").first()
+    assert none.designation_norm == "le b a c d"
+
+
+def test_words_are_dropped_before_each_gets_a_row(spark):
+    df = spark.createDataFrame(ROWS, "id long, designation string, description string")
+    stops = spark.createDataFrame([(w,) for w in STOPS], "word string")
+    lemmas = spark.createDataFrame(list(LEMMAS.items()), "form string, lemma string")
+    plan = normalize_columns(df, ["designation"], stops, lemmas)._jdf.queryExecution().analyzed().toString()
+    explode = next(line for line in plan.splitlines() if "Generate explode" in line)
+    assert "slice(filter(" in explode

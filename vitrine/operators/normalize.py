normalize_columns: drop stop words and words past the limit inside rows

Symptom: normalizing titles and descriptions spills to disk when a task's words don't fit in memory.
Evidence: every word got a row of its own and was kept for regrouping, also stop words and words past the limit of 100. At sf0.1 these are 47 % of 2.4 million words. On 299,600 listings with a heap of 700 MB and 4 tasks, the regrouping stage spilled 2228 MB of memory as 642 MB on disk.
Fix: stop words and words past the limit go before words are exploded, so only words that can be in the result are looked up and regrouped. The join with the stop words is gone. The list of stop words is read once, on Spark's driver.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 828 -> 720 s, shuffle 0.96 -> 0.96 GB, spill 2.38 -> 1.50 GB, read 0.59 -> 0.59 GB, longest task 50 -> 47 s, peak JVM execution memory of a task 331 -> 298 MB; at 6 GB of input CPU 3625 -> 2844 s, shuffle 5.83 -> 5.83 GB, spill 15.45 -> 9.29 GB, read 3.56 -> 3.56 GB, longest task 45 -> 34 s, peak JVM execution memory of a task 331 -> 298 MB; with hot keys, at 1 GB of input CPU 664 -> 665 s, shuffle 0.96 -> 0.96 GB, spill 2.37 -> 1.57 GB, read 0.59 -> 0.59 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 331 -> 298 MB.

@@ -1,8 +1,8 @@
 """Word normalization of listing columns: ASCII words, stop words out, lemmas in, at most N words.
 
-Words are exploded with their position, joined to the stop-word list and the lemma table, and regrouped per
-key in word order. Spark broadcasts the dictionaries while they are small, so that a lookup takes the same time
-whatever their size, and splits frequent words' partitions once they are not.
+Stop words and words past the limit are dropped inside each row. The others are exploded with their position, joined to
+the lemma table, and regrouped per key in word order. Spark broadcasts the lemma table while it is small, so that a lookup
+takes the same time whatever its size, and splits frequent words' partitions once it is not.
 """
 
 from __future__ import annotations
@@ -57,8 +57,12 @@ def normalize_columns(df: DataFrame, columns: Sequence[str], stop_words: DataFra
     kept); known forms become their lemma; the first ``max_words`` words are kept. ``letters="unicode"``
     keeps accented letters inside words.
     """
+    stops = [r.word for r in stop_words.select("word").where("word IS NOT NULL").distinct().collect()]
+
     def tagged(k: int, c: str):
-        return F.transform(ascii_word_list(F.col(c), letters), lambda w, i: F.struct(F.lit(k).alias("c"), i.alias("p"), w.alias("w")))
+        # every word gives at least one lemma, so words past the limit can't be in the result
+        first = F.slice(F.filter(ascii_word_list(F.col(c), letters), lambda w: ~w.isin(stops)), 1, max_words)
+        return F.transform(first, lambda w, i: F.struct(F.lit(k).alias("c"), i.alias("p"), w.alias("w")))
 
     def of_column(k: int):
         return F.slice(F.array_sort(F.filter(F.col("ws"), lambda t: t["c"] == F.lit(k))), 1, max_words)
@@ -67,8 +71,7 @@ def normalize_columns(df: DataFrame, columns: Sequence[str], stop_words: DataFra
     words = df.select(F.col(id_col).alias("__id"), F.explode(F.concat(*parts)).alias("t")).select(
         "__id", F.col("t.c").alias("c"), F.col("t.p").alias("p"), F.col("t.w").alias("w")
     )
-    kept = words.join(stop_words.select(F.col("word").alias("w")), "w", "left_anti")
-    kept = kept.join(lemma_forms.select(F.col("form").alias("w"), F.col("lemma")), "w", "left")
+    kept = words.join(lemma_forms.select(F.col("form").alias("w"), F.col("lemma")), "w", "left")
     kept = kept.select("__id", "c", "p", F.coalesce("lemma", "w").alias("w"))
     grouped = kept.groupBy("__id").agg(F.collect_list(F.struct("c", "p", "w")).alias("ws"))
     outs = []
