@@ -138,3 +138,18 @@ def test_stored_vocabulary_is_built_anew_for_other_steps_seeds_and_data(spark, t
     assert rows(steps=("to_lower", "remove_html")) == (2, False) and rows(seed=2) == (3, False)
     spark.createDataFrame([("two",)], "text string").write.mode("append").parquet(table)
     assert rows() == (4, False) and rows() == (4, True)
+
+
+def test_training_texts_are_shuffled_once(spark, odd):
+    train = text.train_texts(spark, odd)
+    whole = text.split_catalog(spark, odd).where("split = 'train'").select("id", "text")
+    assert train.exceptAll(whole).isEmpty() and whole.exceptAll(train).isEmpty()
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "-1")
+        plan = text.train_texts(spark, odd)._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set(setting, usual)
+    shuffled = [part for part in plan.split("\n\n") if "Exchange\n" in part]
+    assert shuffled and not any("text#" in part for part in shuffled)

vocab_cache: shuffle training texts once

Symptom: building the vocabulary shuffled 202 MB for 0.06 GB of listings, over three times its input.
Evidence: two stages wrote nearly all of it: 95 MB when listings are grouped by key, and 85 MB when the same texts were joined with their split. The full join with the labels in between loses the partitioning by key.
Fix: only keys go through the catalog's joins and the split. The texts are joined to the training keys where they are grouped by key, so they are shuffled once. No table is broadcast for it. The other jobs that build this vocabulary from the tables gain too.
Effect: at 1 GB of input CPU 892 -> 780 s, shuffle 1.99 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 45 -> 39 s, peak JVM execution memory of a task 210 -> 227 MB; at 6 GB of input CPU 4014 -> 3898 s, shuffle 12.04 -> 6.99 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.64 GB, longest task 38 -> 42 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 707 -> 922 s, shuffle 1.99 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 35 -> 45 s, peak JVM execution memory of a task 210 -> 227 MB.

@@ -45,11 +45,23 @@ def stored_split_catalog(spark: SparkSession, root: str, seed: int = 42) -> Data
     return materialize(spark, split_catalog(spark, root, seed), "catalog_split")
 
 
+def train_texts(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """``id, text`` of the training split's catalog keys.
+
+    Only keys are shuffled to form the split. The texts join it where they are grouped by key, so they are shuffled once.
+    """
+    keys = split_catalog(spark, root, seed).where(F.col("split") == "train").select("id")
+    texts = keys.join(cat.listing_text(tables.listings(spark, root)), "id", "left")
+    return texts.select("id", F.coalesce("text", F.lit(" ")).alias("text"))  # a key without a listing has empty parts
+
+
 def train_vocabulary(spark: SparkSession, root: str, seed: int = 42, steps=VOCAB_STEPS,
                      with_unk: bool = True, catalog: DataFrame | None = None) -> DataFrame:
     """The ranked vocabulary (``token, freq, token_id``) of the training split's catalog texts."""
-    catalog = catalog if catalog is not None else split_catalog(spark, root, seed)
-    train = catalog.where(F.col("split") == "train").select("id", "text")
+    if catalog is None:
+        train = train_texts(spark, root, seed)
+    else:
+        train = catalog.where(F.col("split") == "train").select("id", "text")
     return vc.build_vocabulary(train, steps, with_unk=with_unk)
 
 
